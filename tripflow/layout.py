@@ -57,6 +57,10 @@ class Layout:
     def gold_changes(self) -> str:
         return f"{self.layer_dir('gold')}/changes"
 
+    def query_name(self, base: str) -> str:
+        """Stream name unique to this chain, so several chains can share a session."""
+        return f"{base}_{self.root.rstrip('/').rsplit('/', 1)[-1]}".replace("-", "_")
+
     def checkpoint(self, layer: str, query: str) -> str:
         return f"{self.layer_dir(layer)}/checkpoints/{query}"
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow import fs
 from tripflow.functions.times import DEFAULT_HI, DEFAULT_LO
 from tripflow.layout import FEEDS, Layout
 from tripflow.operators.bronze import DEFAULT_COLOR, align_to_bronze
@@ -51,7 +52,7 @@ def start_file_ingest(layout: Layout, drop_path: str, *, color: str = DEFAULT_CO
                       pattern: str = "*.json") -> StreamingQuery:
     """Stream dropped JSON files (``pattern`` under ``drop_path``) into bronze's file feed."""
     frame = file_ingest_frame(layout.spark, drop_path, color, max_files, pattern)
-    writer = (frame.writeStream.queryName(name).format("parquet").outputMode("append")
+    writer = (frame.writeStream.queryName(layout.query_name(name)).format("parquet").outputMode("append")
               .option("checkpointLocation", layout.checkpoint("bronze", name)))
     return _with_trigger(writer, trigger, available_now).start(layout.bronze_feed("files"))
 
@@ -74,7 +75,7 @@ def start_message_ingest(layout: Layout, *, topic: str = DEFAULT_TOPIC, color: s
     frame = message_ingest_frame(layout.spark, topic=topic, color=color, log_path=log_path,
                                  bootstrap_servers=bootstrap_servers, max_offsets=max_offsets,
                                  max_files=max_files, options=options)
-    writer = (frame.writeStream.queryName(name).format("parquet").outputMode("append")
+    writer = (frame.writeStream.queryName(layout.query_name(name)).format("parquet").outputMode("append")
               .option("checkpointLocation", layout.checkpoint("bronze", name)))
     return _with_trigger(writer, trigger, available_now).start(layout.bronze_feed("messages"))
 
@@ -98,7 +99,7 @@ def start_silver(layout: Layout, *, max_files: int | None = None, lo: str = DEFA
                  name: str = "etl_silver") -> StreamingQuery:
     """Stream bronze into silver: typed, enriched with both zones, in range."""
     frame = silver_frame(layout, max_files=max_files, lo=lo, hi=hi)
-    writer = (frame.writeStream.queryName(name).format("parquet").outputMode("append")
+    writer = (frame.writeStream.queryName(layout.query_name(name)).format("parquet").outputMode("append")
               .option("checkpointLocation", layout.checkpoint("silver", name)))
     return _with_trigger(writer, trigger, available_now).start(layout.table("silver"))
 
@@ -130,10 +131,16 @@ class GoldUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         table = GoldTable(batch.sparkSession, self.gold_path, self.changes_path)
         version = int(batch_id) + 1
+        if fs.exists(batch.sparkSession, table.version_path(version)):
+            # A replayed batch: its changes are stored. The batch still runs so
+            # that the aggregation state of this batch is committed, then the
+            # stored post-images are re-applied (totals, never added twice).
+            batch.write.format("noop").mode("overwrite").save()
+            table.commit(batch, version, check=False)
+            return
         if self.fail_after_changes == version:
             self.fail_after_changes = None
-            if not table.versions() or version not in table.versions():
-                table._record_changes(batch, version)
+            table._record_changes(batch, version)
             raise RuntimeError(f"stopped after storing the changes of version {version}")
         table.commit(batch, version, check=False)
 
@@ -146,7 +153,7 @@ def start_gold(layout: Layout, *, max_files: int | None = None, window: str = DE
     table = layout.gold()
     frame = gold_frame(layout, max_files=max_files, window=window, watermark=watermark)
     handler = GoldUpsert(table.path, table.changes_path, fail_after_changes)
-    writer = (frame.writeStream.queryName(name).outputMode("update").foreachBatch(handler)
+    writer = (frame.writeStream.queryName(layout.query_name(name)).outputMode("update").foreachBatch(handler)
               .option("checkpointLocation", layout.checkpoint("gold", name)))
     return _with_trigger(writer, trigger, available_now).start()
 

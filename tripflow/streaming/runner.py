@@ -20,16 +20,20 @@ from tripflow.streaming import jobs
 DEFAULT_TIMEOUT = 3600
 
 
-def wait(queries: list[StreamingQuery], timeout: float) -> None:
+def wait(queries: list[StreamingQuery], timeout: float = DEFAULT_TIMEOUT) -> None:
+    """Wait for catch-up streams to stop by themselves; stop them all on failure."""
     deadline = time.time() + timeout
-    for q in queries:
-        left = max(1.0, deadline - time.time())
-        if not q.awaitTermination(left):
-            for other in queries:
-                other.stop()
-            raise TimeoutError(f"stream {q.name} did not finish within {timeout} s")
-        if q.exception() is not None:
-            raise q.exception()
+    try:
+        for q in queries:
+            left = max(1.0, deadline - time.time())
+            if not q.awaitTermination(left):
+                raise TimeoutError(f"stream {q.name} did not finish within {timeout} s")
+            if q.exception() is not None:
+                raise q.exception()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def catch_up_ingest(layout: Layout, *, drop_path: str | None = None, topic_log: str | None = None,
