@@ -491,3 +491,128 @@ def compact_gold_job(spark: SparkSession, tables_dir: str, target_rows_per_file:
     gold._write_months(fan_in_gold(spark, tables_dir), spread=64)
     gold.compact(target_rows_per_file)
     return gold.read()
+
+
+# ------------------------------------------------------------------ SQL statements of the replay
+# Silver of the dropped files, with each file's arrival position as batch_id.
+_DROPS_SILVER_CTE = f"""
+WITH z AS (SELECT TRY_CAST(trim(LocationID) AS INTEGER) AS id, Borough, Zone FROM zone_lookup),
+files AS (
+  SELECT file_time, file_name, row_number() OVER (ORDER BY file_time, file_name) AS batch_id
+  FROM (SELECT DISTINCT file_time, file_name FROM trip_drops)),
+t AS (
+  SELECT d.*, f.batch_id, d.file_time AS batch_time,
+         TRY_CAST(trim(tpep_pickup_datetime) AS TIMESTAMP) AS pt,
+         TRY_CAST(trim(tpep_dropoff_datetime) AS TIMESTAMP) AS dt
+  FROM trip_drops d JOIN files f ON d.file_time = f.file_time AND d.file_name = f.file_name),
+s AS (
+  SELECT t.batch_id, t.batch_time, 'yellow' AS color, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
+         t.pt AS pickup_time, date_trunc('hour', t.pt) AS hs, t.passenger_count, t.trip_distance,
+         round((floor(epoch(t.dt)) - floor(epoch(t.pt))) / 60.0) + 0.0 AS trip_minutes, t.total_amount
+  FROM t JOIN z pz ON t.PULocationID = pz.id JOIN z dz ON t.DOLocationID = dz.id
+  WHERE t.pt > TIMESTAMP '{DEFAULT_LO}' AND t.pt < TIMESTAMP '{DEFAULT_HI}'),
+per_batch AS (
+  SELECT batch_id, batch_time, color, hs, pickup_borough, pickup_zone,
+         sum(passenger_count) AS p, sum(trip_distance) AS d, sum(trip_minutes) AS m, sum(total_amount) AS a
+  FROM s GROUP BY ALL),
+running AS (
+  SELECT batch_id, batch_time, color, hs AS pickup_start_time, hs + INTERVAL 1 HOUR AS pickup_end_time,
+         pickup_borough, pickup_zone,
+         CAST(sum(p) OVER w AS BIGINT) AS total_passengers, sum(d) OVER w AS total_distance,
+         sum(m) OVER w AS total_minutes, sum(a) OVER w AS total_amount,
+         row_number() OVER w AS nth
+  FROM per_batch
+  WINDOW w AS (PARTITION BY color, hs, pickup_borough, pickup_zone ORDER BY batch_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+_GOLD_LIST = ", ".join(GOLD_COLUMNS)
+
+RUNNING_TOTALS_SQL = _DROPS_SILVER_CTE + f"SELECT CAST(batch_id AS BIGINT) AS batch_id, {_GOLD_LIST} FROM running"
+
+LITERAL_MERGE_GOLD_SQL = _DROPS_SILVER_CTE + f"SELECT {_GOLD_LIST} FROM running"
+
+# Final gold of the file feed alone: the last emission of every group.
+DROPS_GOLD_SQL = _DROPS_SILVER_CTE + f"""
+SELECT {_GOLD_LIST} FROM running
+QUALIFY row_number() OVER (PARTITION BY color, pickup_start_time, pickup_borough, pickup_zone
+                           ORDER BY batch_id DESC) = 1
+"""
+MICRO_BATCH_UPSERT_SQL = DROPS_GOLD_SQL
+GOLD_FROM_CHANGES_SQL = DROPS_GOLD_SQL
+
+GOLD_CHANGE_FEED_SQL = _DROPS_SILVER_CTE + f""",
+prev AS (
+  SELECT *, lag(total_passengers) OVER g AS pp, lag(total_distance) OVER g AS pd,
+         lag(total_minutes) OVER g AS pm, lag(total_amount) OVER g AS pa
+  FROM running
+  WINDOW g AS (PARTITION BY color, pickup_start_time, pickup_borough, pickup_zone ORDER BY batch_id))
+SELECT {_GOLD_LIST}, CASE WHEN nth = 1 THEN 'insert' ELSE 'update_postimage' END AS _change_type,
+       CAST(batch_id AS BIGINT) AS _commit_version, batch_time AS _commit_timestamp
+FROM prev
+UNION ALL
+SELECT color, pickup_start_time, pickup_end_time, pickup_borough, pickup_zone, pp, pd, pm, pa,
+       'update_preimage', CAST(batch_id AS BIGINT), batch_time
+FROM prev WHERE nth > 1
+"""
+
+CHANGE_FEED_SUMMARY_SQL = f"""
+SELECT _commit_version,
+       count(*) FILTER (WHERE _change_type = 'insert') AS inserts,
+       count(*) FILTER (WHERE _change_type = 'update_preimage') AS update_preimages,
+       count(*) FILTER (WHERE _change_type = 'update_postimage') AS update_postimages
+FROM ({GOLD_CHANGE_FEED_SQL}) GROUP BY _commit_version
+"""
+
+GOLD_WITH_WATERMARK_SQL = _DROPS_SILVER_CTE + f""",
+marks AS (
+  SELECT batch_id, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 1 DAY AS wm
+  FROM (SELECT batch_id, max(pickup_time) AS bmax FROM s GROUP BY batch_id)),
+counted AS (
+  SELECT s.* FROM s JOIN marks USING (batch_id)
+  WHERE marks.wm IS NULL OR s.hs + INTERVAL 1 HOUR > marks.wm)
+SELECT color, hs AS pickup_start_time, hs + INTERVAL 1 HOUR AS pickup_end_time, pickup_borough, pickup_zone,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passengers, sum(trip_distance) AS total_distance,
+       sum(trip_minutes) AS total_minutes, sum(total_amount) AS total_amount
+FROM counted GROUP BY ALL
+"""
+
+# Final gold of the 2016-2019 history run through the file feed.
+HISTORY_TO_GOLD_SQL = f"""
+WITH z AS (SELECT TRY_CAST(trim(LocationID) AS INTEGER) AS id, Borough, Zone FROM zone_lookup),
+h AS (SELECT *, TRY_CAST(trim(tpep_pickup_datetime) AS TIMESTAMP) AS pt,
+             TRY_CAST(trim(tpep_dropoff_datetime) AS TIMESTAMP) AS dt
+      FROM trip_history
+      WHERE TRY_CAST(regexp_extract(source_file, 'yellow_(\\d{{4}})-\\d{{2}}', 1) AS INTEGER) BETWEEN 2016 AND 2019),
+s AS (SELECT 'yellow' AS color, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, date_trunc('hour', h.pt) AS hs,
+             h.passenger_count, h.trip_distance,
+             round((floor(epoch(h.dt)) - floor(epoch(h.pt))) / 60.0) + 0.0 AS trip_minutes, h.total_amount
+      FROM h JOIN z pz ON h.PULocationID = pz.id JOIN z dz ON h.DOLocationID = dz.id
+      WHERE h.pt > TIMESTAMP '{DEFAULT_LO}' AND h.pt < TIMESTAMP '{DEFAULT_HI}')
+SELECT color, hs AS pickup_start_time, hs + INTERVAL 1 HOUR AS pickup_end_time, pickup_borough, pickup_zone,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passengers, sum(trip_distance) AS total_distance,
+       sum(trip_minutes) AS total_minutes, sum(total_amount) AS total_amount
+FROM s GROUP BY ALL
+"""
+
+# History gold with the file feed's gold upserted on the five keys, null-safe.
+KEYED_UPSERT_SQL = f"""
+WITH target AS ({HISTORY_TO_GOLD_SQL}), source AS ({DROPS_GOLD_SQL})
+SELECT * FROM source
+UNION ALL
+SELECT t.* FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.color IS NOT DISTINCT FROM t.color
+                  AND s.pickup_start_time IS NOT DISTINCT FROM t.pickup_start_time
+                  AND s.pickup_end_time IS NOT DISTINCT FROM t.pickup_end_time
+                  AND s.pickup_borough IS NOT DISTINCT FROM t.pickup_borough
+                  AND s.pickup_zone IS NOT DISTINCT FROM t.pickup_zone)
+"""
+
+# Both feeds carry every staged history trip once, so each total is doubled.
+HISTORY_DUAL_FEED_GOLD_SQL = f"""
+SELECT color, pickup_start_time, pickup_end_time, pickup_borough, pickup_zone,
+       total_passengers * 2 AS total_passengers, total_distance * 2 AS total_distance,
+       total_minutes * 2 AS total_minutes, total_amount * 2 AS total_amount
+FROM ({HISTORY_TO_GOLD_SQL})
+"""
