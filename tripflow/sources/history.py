@@ -39,9 +39,14 @@ def read_csv_history(spark: SparkSession, paths: str | list[str], *, enforce_sch
     )
 
 
-def year_globs(folder: str, years: Iterable[int] = DEFAULT_YEARS) -> list[str]:
-    """Glob patterns for the monthly files of the given years under ``folder``."""
-    return [f"{folder.rstrip('/')}/yellow_{y:04d}-*.csv*" for y in sorted(set(years))]
+def year_globs(folder: str, years: Iterable[int] = DEFAULT_YEARS) -> str:
+    """One glob for the monthly files of the given years under ``folder``.
+
+    Years are alternatives of one pattern, so a year without files does not
+    fail the read while the others have some.
+    """
+    alternatives = ",".join(f"{y:04d}" for y in sorted(set(years)))
+    return f"{folder.rstrip('/')}/yellow_{{{alternatives}}}-*.csv*"
 
 
 def file_year(source_file) -> "F.Column":
