@@ -39,13 +39,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
     fs, p = _fs_and_path(spark, path)
@@ -54,25 +47,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write beside it, then rename over."""
+def _write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` holding ``text``, atomically; False if it already exists."""
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(str(p) + ".tmp-" + jvm.java.util.UUID.randomUUID().toString())
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(str(p.getParent()) + "/." + p.getName() + ".tmp-"
+                                        + jvm.java.util.UUID.randomUUID().toString())
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    return bool(fs.rename(tmp, p))
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def _read(spark: SparkSession, path: str) -> str:
     fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
@@ -87,6 +77,33 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _pointer_seqs(spark: SparkSession, folder: str, name: str) -> list[int]:
+    prefix = f"_{name}-"
+    return sorted(int(n[len(prefix):]) for n in list_names(spark, folder)
+                  if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def set_pointer(spark: SparkSession, folder: str, name: str, value: str) -> None:
+    """Record ``value`` as the newest setting of pointer ``name`` in ``folder``.
+
+    Each setting is a new file ``_<name>-<seq>``, created atomically; nothing
+    is overwritten or deleted, and readers take the highest sequence number.
+    """
+    mkdirs(spark, folder)
+    seqs = _pointer_seqs(spark, folder, name)
+    seq = (seqs[-1] + 1) if seqs else 0
+    while not _write_new(spark, f"{folder.rstrip('/')}/_{name}-{seq:012d}", value):
+        seq += 1
+
+
+def get_pointer(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The newest setting of pointer ``name`` in ``folder``, or None."""
+    seqs = _pointer_seqs(spark, folder, name)
+    if not seqs:
+        return None
+    return _read(spark, f"{folder.rstrip('/')}/_{name}-{seqs[-1]:012d}").strip()
+
+
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Data files below ``path``, recursively, ignoring hidden entries."""
     fs, p = _fs_and_path(spark, path)

@@ -1,6 +1,7 @@
 """Where each layer of a chain lives, and how a layer is reset.
 
-A chain has a root folder. Every layer keeps a ``_CURRENT`` pointer naming its
+A chain has a root folder. Every layer keeps a ``_CURRENT`` pointer (its newest
+``_CURRENT-<n>`` file) naming its
 live generation; its data and the checkpoints of the streams writing it sit in
 that generation. Resetting a layer (and every layer built from it) points it
 at a fresh, empty generation and drops its catalog entry, so a full reload
@@ -35,15 +36,15 @@ class Layout:
     spark: SparkSession
     root: str
 
-    def _pointer(self, layer: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/_CURRENT"
+    def _layer_root(self, layer: str) -> str:
+        return f"{self.root.rstrip('/')}/{layer}"
 
     def generation(self, layer: str) -> str:
-        gen = fs.read_text(self.spark, self._pointer(layer))
+        gen = fs.get_pointer(self.spark, self._layer_root(layer), "CURRENT")
         if gen is None:
             gen = "gen-0"
-            fs.write_text(self.spark, self._pointer(layer), gen)
-        return gen.strip()
+            fs.set_pointer(self.spark, self._layer_root(layer), "CURRENT", gen)
+        return gen
 
     def layer_dir(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{self.generation(layer)}"
@@ -105,7 +106,7 @@ class Layout:
         """
         done = []
         for name in (layer, *DOWNSTREAM[layer]):
-            fs.write_text(self.spark, self._pointer(name), f"gen-{uuid.uuid4().hex[:12]}")
+            fs.set_pointer(self.spark, self._layer_root(name), "CURRENT", f"gen-{uuid.uuid4().hex[:12]}")
             self.spark.catalog.dropTempView(TABLE_NAMES[name])
             done.append(name)
         self.prepare()

@@ -2,7 +2,8 @@
 
 Layout under the table folder:
 
-* ``_CURRENT`` names the data generation readers see (``data-0`` at first);
+* the newest ``_CURRENT-<n>`` file names the data generation readers see
+  (``data-0`` at first); a new generation is a new pointer file;
 * ``data-<n>/pickup_month=YYYY-MM/`` holds gold rows, one folder per month of
   pickup hour, so an upsert rewrites only the months its keys fall in;
 * the change table (its own folder) holds ``_commit_version=<v>/`` folders,
@@ -48,15 +49,15 @@ class GoldTable:
 
     # -------------------------------------------------------------- layout
     def create(self) -> "GoldTable":
-        if fs.read_text(self.spark, f"{self.path}/_CURRENT") is None:
+        if fs.get_pointer(self.spark, self.path, "CURRENT") is None:
             fs.mkdirs(self.spark, f"{self.path}/data-0")
-            fs.write_text(self.spark, f"{self.path}/_CURRENT", "data-0")
+            fs.set_pointer(self.spark, self.path, "CURRENT", "data-0")
         fs.mkdirs(self.spark, self.changes_path)
         return self
 
     def data_path(self) -> str:
-        gen = fs.read_text(self.spark, f"{self.path}/_CURRENT") or "data-0"
-        return f"{self.path}/{gen.strip()}"
+        gen = fs.get_pointer(self.spark, self.path, "CURRENT") or "data-0"
+        return f"{self.path}/{gen}"
 
     # -------------------------------------------------------------- reads
     def _read_stored(self) -> DataFrame:
@@ -147,7 +148,7 @@ class GoldTable:
 
         Rows are spread by month with at most ``target_rows_per_file`` rows per
         file. Readers switch to the new generation only once it is complete and
-        its row count matches, by an atomic rewrite of ``_CURRENT``.
+        its row count matches, by creating a newer ``_CURRENT`` pointer file.
         """
         current = self.data_path()
         gen = f"data-{uuid.uuid4().hex[:12]}"
@@ -163,5 +164,5 @@ class GoldTable:
         after = self.spark.read.schema(GOLD_STORED).parquet(new_path).count()
         if before != after:
             raise RuntimeError(f"compaction changed the row count: {before} -> {after}")
-        fs.write_text(self.spark, f"{self.path}/_CURRENT", gen)
+        fs.set_pointer(self.spark, self.path, "CURRENT", gen)
         return new_path
