@@ -88,11 +88,12 @@ class GoldTable:
     def commit(self, source: DataFrame, version: int, check: bool = True) -> bool:
         """Upsert ``source`` as ``version``; False when the version was a replay."""
         fresh = not fs.exists(self.spark, self.version_path(version))
+        months = None
         if fresh:
             if check:
                 check_unique_keys(source)
-            self._record_changes(source, version)
-        self._apply(version)
+            months = self._record_changes(source, version)
+        self._apply(version, months)
         return fresh
 
     def commit_changes(self, changes: DataFrame, version: int) -> bool:
@@ -104,23 +105,27 @@ class GoldTable:
     def _months(self, df: DataFrame) -> list[str]:
         return [r[0] for r in df.select(month_of().alias("m")).distinct().collect() if r[0] is not None]
 
-    def _record_changes(self, source: DataFrame, version: int) -> None:
+    def _record_changes(self, source: DataFrame, version: int) -> list[str]:
+        """Store the change rows of ``source`` as ``version``; return its months."""
         src = source.select(*GOLD_COLUMNS).persist()
         try:
             months = self._months(src)
             target = self.read_months(months)
             self.commit_changes(change_rows(target, src, version), version)
+            return months
         finally:
             src.unpersist()
 
-    def _apply(self, version: int) -> None:
+    def _apply(self, version: int, months: list[str] | None = None) -> None:
+        """Write the version's inserts and post-images into the months they touch."""
         post = (
             self.spark.read.schema(GOLD_CHANGES).parquet(self.changes_path)
             .where((F.col("_commit_version") == F.lit(int(version)))
                    & F.col("_change_type").isin(INSERT, UPDATE_POSTIMAGE))
             .select(*GOLD_COLUMNS)
         )
-        months = self._months(post)
+        if months is None:
+            months = self._months(post)
         if not months:
             return
         merged = keyed_upsert(self.read_months(months), post, check=False)
