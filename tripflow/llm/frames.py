@@ -48,12 +48,13 @@ def _bit(column: Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
-def id_filter(ids: DataFrame, column: str) -> bytes:
+def id_filter(ids: DataFrame, column: str, hashed: bool = False) -> bytes:
     """A 4 MB bitmap that holds every value of ``column`` and few others.
 
     It only saves work before an exact join: a full bitmap lets all rows pass.
+    A column that is a hash already gives its lowest bits.
     """
-    bit = _bit(F.col(column))
+    bit = F.pmod(F.col(column), F.lit(FILTER_BITS)) if hashed else _bit(F.col(column))
     pages = (ids.groupBy(F.floor(bit / _PAGE_BITS).alias("page"))
              .agg(F.bitmap_construct_agg(F.pmod(bit, F.lit(_PAGE_BITS))).alias("bits")).collect())
     out = bytearray(FILTER_BITS // 8)
