@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.schemas import TOPIC_RECORD
+from tripflow.sources.drops import MAX_FILE_AGE
 
 DEFAULT_TOPIC = "yellow_taxi"
 DEFAULT_MAX_OFFSETS = 960000
@@ -58,7 +59,9 @@ def read_topic_stream(spark: SparkSession, topic: str = DEFAULT_TOPIC, *,
         return reader.load()
     if not log_path:
         raise ValueError("give bootstrap_servers or log_path")
-    reader = spark.readStream.schema(TOPIC_RECORD).option("latestFirst", False)
+    reader = (spark.readStream.schema(TOPIC_RECORD).option("latestFirst", False)
+              .option("maxFileAge", MAX_FILE_AGE)
+              .option("ignoreMissingFiles", str(not fail_on_data_loss).lower()))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(log_path).where(F.col("topic") == F.lit(topic))

@@ -17,16 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.layout import Layout
 from tripflow.streaming import jobs
 
-DEFAULT_TIMEOUT = 3600
 
+def wait(queries: list[StreamingQuery], timeout: float | None = None) -> None:
+    """Wait for catch-up streams to stop by themselves; stop them all on failure.
 
-def wait(queries: list[StreamingQuery], timeout: float = DEFAULT_TIMEOUT) -> None:
-    """Wait for catch-up streams to stop by themselves; stop them all on failure."""
-    deadline = time.time() + timeout
+    They may take any time unless the caller gives a ``timeout`` in seconds.
+    """
+    deadline = time.time() + timeout if timeout else None
     try:
         for q in queries:
-            left = max(1.0, deadline - time.time())
-            if not q.awaitTermination(left):
+            if deadline is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(max(1.0, deadline - time.time())):
                 raise TimeoutError(f"stream {q.name} did not finish within {timeout} s")
             if q.exception() is not None:
                 raise q.exception()
@@ -39,7 +41,7 @@ def wait(queries: list[StreamingQuery], timeout: float = DEFAULT_TIMEOUT) -> Non
 def catch_up_ingest(layout: Layout, *, drop_path: str | None = None, topic_log: str | None = None,
                     topic: str = jobs.DEFAULT_TOPIC, color: str = jobs.DEFAULT_COLOR,
                     max_files: int | None = jobs.DEFAULT_MAX_FILES, topic_max_files: int | None = None,
-                    pattern: str = "*.json", timeout: float = DEFAULT_TIMEOUT) -> None:
+                    pattern: str = "*.json", timeout: float | None = None) -> None:
     """Run the feeds that are given, at once, until each has taken all its input."""
     layout.prepare()
     queries = []
@@ -54,7 +56,7 @@ def catch_up_ingest(layout: Layout, *, drop_path: str | None = None, topic_log:
 
 def catch_up_refine(layout: Layout, *, silver_max_files: int | None = None,
                     gold_max_files: int | None = None, watermark: str | None = None,
-                    fail_after_changes: int | None = None, timeout: float = DEFAULT_TIMEOUT) -> None:
+                    fail_after_changes: int | None = None, timeout: float | None = None) -> None:
     """Run silver, then gold, each until caught up."""
     layout.prepare()
     wait([jobs.start_silver(layout, max_files=silver_max_files, available_now=True)], timeout)
@@ -66,7 +68,7 @@ def catch_up(layout: Layout, *, drop_path: str | None = None, topic_log: str | N
              topic: str = jobs.DEFAULT_TOPIC, color: str = jobs.DEFAULT_COLOR,
              max_files: int | None = jobs.DEFAULT_MAX_FILES, topic_max_files: int | None = None,
              silver_max_files: int | None = None, gold_max_files: int | None = None,
-             pattern: str = "*.json", timeout: float = DEFAULT_TIMEOUT) -> None:
+             pattern: str = "*.json", timeout: float | None = None) -> None:
     """All four streams, each once over all available input, then stop."""
     catch_up_ingest(layout, drop_path=drop_path, topic_log=topic_log, topic=topic, color=color,
                     max_files=max_files, topic_max_files=topic_max_files, pattern=pattern,
@@ -79,12 +81,14 @@ def run_continuous(layout: Layout, *, drop_path: str | None = None, topic_log: s
                    topic: str = jobs.DEFAULT_TOPIC, interval: str = jobs.DEFAULT_INTERVAL,
                    max_files: int | None = jobs.DEFAULT_MAX_FILES,
                    arrivals: Callable[[], bool] | None = None, poll_seconds: float = 1.0,
-                   timeout: float = DEFAULT_TIMEOUT) -> None:
+                   timeout: float | None = None) -> None:
     """Keep all four streams running on a fixed trigger while input arrives.
 
     ``arrivals`` is called between polls to deliver more input and returns
     False once nothing more will come. The streams are then drained in chain
-    order and stopped; they stop only here, when asked.
+    order and stopped; they stop only here, when asked. Without ``arrivals`` they
+    run until one of them fails or the call is interrupted. A ``timeout`` in
+    seconds that passes while input may still come raises ``TimeoutError``.
     """
     layout.prepare()
     queries = []
@@ -96,10 +100,12 @@ def run_continuous(layout: Layout, *, drop_path: str | None = None, topic_log: s
         silver = jobs.start_silver(layout, trigger=interval)
         gold = jobs.start_gold(layout, trigger=interval)
         queries += [silver, gold]
-        deadline = time.time() + timeout
+        deadline = time.time() + timeout if timeout else None
         more = True
-        while more and time.time() < deadline:
-            more = arrivals() if arrivals else False
+        while more:
+            if deadline and time.time() > deadline:
+                raise TimeoutError(f"input was still arriving after {timeout} s")
+            more = arrivals() if arrivals else True
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
