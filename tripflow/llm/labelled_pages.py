@@ -31,6 +31,7 @@ _BODIES = (
     f'<main><div class="content" data-main="1"><h2>High water</h2><p>{_PROSE}</p><blockquote>{_SHORT}</blockquote><ul><li>Boots</li><li>Rope</li></ul></div></main>',
     f'<div class="post entry" data-main="1"><h1>High water</h1><p>{_SHORT}</p><p>{_PROSE} <a href="/m">The mill</a> stood.</p><div class="share social" data-main="0"><a href="/s">Share</a></div></div>',
     f'<div id="article-body" class="story text" data-main="1"><p>{_PROSE}</p><table><tr><td>Level</td><td>Four metres</td></tr></table><pre>{_SHORT}</pre></div>',
+    f'<div class="article" data-main="1"><h1>Roads</h1><p>See the <a href="/map">map</a> of it.</p><p>{_SHORT}</p><p>Some <a href="/r">roads</a> are closed until the water falls.</p></div>',
     f'<article data-main="1"><h1>{_SHORT}</h1><p>{_SHORT}</p></article>',
     '<article data-main="1"><h1>Rain</h1><p><b>Rain.<br><p>More rain.</p></article>',
 )

@@ -28,6 +28,9 @@ ORDINARY_BYTES = 200_000
 #: Documents that score at least this count as toxic.
 THRESHOLD = 0.7
 _STEM = 5
+#: Opens every window and ends both dictionaries. zstandard stores a text as it is
+#: if compression gains only a few bytes; with this, each byte saved shows.
+_LEAD = b" <<< window of a text >>>"
 _MARKS = b".,;:!?\"'()*&%$#|"
 
 
@@ -43,7 +46,7 @@ class Savings:
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         self._compress = []
-        for content in (ordinary, toxic + ordinary):
+        for content in (ordinary + _LEAD, toxic + ordinary + _LEAD):
             params = zstandard.ZstdCompressionParameters.from_level(
                 7, dict_size=len(content), source_size=100, min_match=6, write_content_size=False, write_checksum=False, write_dict_id=False)
             shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -58,7 +61,7 @@ class Savings:
 def windows(text: str | None) -> list[bytes]:
     """Lower-cased runs of words that cover the whole text."""
     words = (text or "").lower().encode("utf-8", "replace").split()
-    return [b" " + b" ".join(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+    return [_LEAD + b" " + b" ".join(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
 
 
 def features(savings: np.ndarray) -> np.ndarray:
@@ -132,8 +135,9 @@ def train(ordinary: list[str], toxic: list[str]) -> ToxicityModel:
         held = texts[::3] if len(texts) > 2 else texts
         return [t for i, t in enumerate(texts) if i % 3 or len(texts) <= 2], held
     (learn_o, test_o), (learn_t, test_t) = parts(ordinary), parts(toxic)
-    plain = _trained(ORDINARY_BYTES, [w for t in learn_o for w in windows(t)[::3]][:60_000])
-    marked = _trained(16384, toxic_passages(learn_t, learn_o) or [w for t in learn_t for w in windows(t)])
+    bare = lambda t: [w.removeprefix(_LEAD) for w in windows(t)]
+    plain = _trained(ORDINARY_BYTES, [w for t in learn_o for w in bare(t)[::3]][:60_000])
+    marked = _trained(16384, toxic_passages(learn_t, learn_o) or [w for t in learn_t for w in bare(t)])
     savings = Savings(plain, marked)
     x = np.array([features(savings(t)) for t in (*test_o, *test_t)])
     y = np.repeat([0.0, 1.0], [len(test_o), len(test_t)])
