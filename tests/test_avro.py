@@ -90,3 +90,17 @@ def test_decoded_columns_in_schema_order(spark):
     assert out.columns == RAW_TRIP_COLUMNS
     assert out.schema == RAW_TRIP
     assert out.where(F.col("VendorID").isNull()).count() == 1
+
+
+def test_a_lossy_encoder_fails_the_round_trip(spark):
+    from tripflow.functions.avro import encode_record
+
+    row = tuple({"string": "x", "int": 1, "double": 2.5}[f.dataType.simpleString()] for f in RAW_TRIP.fields)
+    trips = spark.createDataFrame([row], RAW_TRIP)
+
+    def lossy(columns, kinds):
+        return encode_record([c if c.type != "double" else pa.nulls(len(c), c.type) for c in columns], kinds)
+
+    assert messages.round_trip(trips).collect() == trips.collect()
+    with pytest.raises(Exception, match="differ from the encoded rows in trip_distance"):
+        messages.round_trip(trips, encode=lossy).collect()

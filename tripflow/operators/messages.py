@@ -9,6 +9,9 @@ the value a record of the 18 raw fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,32 +91,37 @@ def decode_trip_keys(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     return decoded.withColumnRenamed("tpep_pickup_datetime", "key_pickup")
 
 
-def round_trip(trips: DataFrame) -> DataFrame:
-    """Encode trips as message values and decode them back, failing on any loss.
+def _same(a: pa.Array, b: pa.Array) -> bool:
+    """Equal in every row: null as null, doubles bit for bit."""
+    b = b.cast(a.type)
+    if pa.types.is_floating(a.type):
+        bits = [np.asarray(x.fill_null(0.0)).view(np.int64) for x in (a, b)]
+        return a.is_null().equals(b.is_null()) and np.array_equal(*bits)
+    return a.equals(b)
+
 
-    The decoded multiset is compared with the input on every field: doubles
-    bit for bit (through their encoded bytes), nulls as null, strings exactly.
+def round_trip(trips: DataFrame, encode: Callable = encode_record) -> DataFrame:
+    """Encode trips as message values and decode them back.
+
+    Each batch is compared with its own input, field by field, in the task that
+    decodes it; reading the result fails with ``RoundTripError`` on any loss.
     """
-    raw = trips.select(*[F.col(f.name).cast(f.dataType) for f in RAW_TRIP.fields])
-    encoded = encode_messages(raw).select("value")
-    decoded = decode_trip_values(encoded)
-    return decoded
+    ship_package(trips.sparkSession)
+    names, kinds = RAW_TRIP.fieldNames(), kinds_of(RAW_TRIP)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            back = decode_record(encode(list(batch.columns), kinds), kinds)
+            lost = [n for n, a, b in zip(names, batch.columns, back) if not _same(a, b)]
+            if lost:
+                raise RoundTripError(f"decoded trips differ from the encoded rows in {', '.join(lost)}")
+            yield pa.RecordBatch.from_arrays([b.cast(a.type) for a, b in zip(batch.columns, back)], names=names)
 
-def check_round_trip(trips: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    """Raise RoundTripError unless decoding the encoded trips gives them back.
+    return trips.select(*[F.col(f.name).cast(f.dataType) for f in RAW_TRIP.fields]).mapInArrow(run, RAW_TRIP)
 
-    Comparison is a multiset difference in both directions on the re-encoded
-    values, which compares every field exactly (doubles by their bits, null
-    apart from NaN).
-    """
-    raw = trips.select(*[F.col(f.name).cast(f.dataType) for f in RAW_TRIP.fields])
-    decoded = decoded if decoded is not None else round_trip(raw)
-    a = encode_messages(raw).select("value")
-    b = encode_messages(decoded).select("value")
-    missing = a.exceptAll(b).limit(1).count()
-    extra = b.exceptAll(a).limit(1).count()
-    if missing or extra:
-        raise RoundTripError("decoded trips differ from the encoded rows")
-    return decoded
 
+def check_round_trip(trips: DataFrame) -> DataFrame:
+    """Decode all encoded trips once, raising an error on any loss; returns them."""
+    decoded = round_trip(trips)
+    decoded.write.format("noop").mode("overwrite").save()
+    return decoded
