@@ -65,15 +65,16 @@ def probes_for(x: np.ndarray, centroids: np.ndarray, k: int, recall: float, quer
     return 1 + int(np.quantile(np.take_along_axis(rank_of, own[near], axis=1), recall, method="higher"))
 
 
-def scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, tile: int = 2048) -> pd.DataFrame:
-    """The k best candidates of each query in one list."""
+def scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+         bar: np.ndarray | None = None, tile: int = 2048) -> pd.DataFrame:
+    """The k best candidates of each query in one list; none below ``bar`` is needed."""
     width = queries.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(width, width)))[0]
     q, x = queries @ rotation, vectors @ rotation
     edges = [0, *sorted({max(1, width // 4), max(1, width // 2), width})]
     rest_q, rest_x = ([np.sqrt(np.maximum((m[:, e:] ** 2).sum(axis=1), 0)) for e in edges[1:]] for m in (q, x))
     best = pd.DataFrame({"query_id": query_ids[:0], "vec_id": ids[:0], "score": np.zeros(0), "row": np.zeros(0, np.int64)})
-    least = np.full(len(q), -np.inf)
+    least = np.full(len(q), -np.inf) if bar is None else bar.copy()
     start, size = 0, min(tile, 8 * k)  # a short first tile sets the bar
     while start < len(x):
         part = slice(start, start + size)
@@ -95,7 +96,8 @@ def scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
         best = best[best.groupby("row").cumcount() < k]
         full = best.groupby("row")["score"].agg(["size", "min"])
         full = full[full["size"] >= k]
-        least[full.index.to_numpy(np.int64)] = full["min"].to_numpy()
+        rows = full.index.to_numpy(np.int64)
+        least[rows] = np.maximum(least[rows], full["min"].to_numpy())
         start, size = start + size, tile
     return best[["query_id", "vec_id", "score"]]
 
@@ -119,25 +121,49 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
     width, rows = usual
     every = max(1, rows // SAMPLE_ROWS)
-    sample = source.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("v").limit(2 * SAMPLE_ROWS).toArrow().column("v").combine_chunks()
-    sample, _ = matrix(sample, width)
+    sample = source.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id", "v").limit(2 * SAMPLE_ROWS).toArrow().combine_chunks()
+    sample_ids = sample.column("id").to_numpy()
+    sample, used = matrix(sample.column("v").combine_chunks(), width)
+    sample_ids = sample_ids[used]
     if not len(sample):
-        sample = np.eye(1, width)
+        sample, sample_ids = np.eye(1, width), np.array([-1])
     centroids = fit_centroids(sample, int(np.clip(np.sqrt(rows) / 4, 8, 1024)))
     probes = probes_for(sample, centroids, k, recall)
 
+    known = spark.sparkContext.broadcast((sample, sample_ids, (sample @ centroids.T).argmax(axis=1)))
+
+    def bars(x: np.ndarray, ids: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """A score that over k vectors of the probed lists reach for sure.
+
+        It is the 2k-th best within the sample, so that a wrong drop or two still
+        leaves k.
+        """
+        have, have_ids, own = known.value
+        out = np.full(len(x), -np.inf)
+        probed = np.zeros((len(x), len(centroids)), bool)
+        np.put_along_axis(probed, lists, True, axis=1)
+        if len(have) > 2 * k:
+            for a in range(0, len(x), 256):
+                score = x[a:a + 256] @ have.T
+                score[(ids[a:a + 256, None] == have_ids[None]) | ~probed[a:a + 256, own]] = -np.inf
+                out[a:a + 256] = np.partition(score, -2 * k, axis=1)[:, -2 * k]
+        return out
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, at = matrix(batch.column("v"), width)
             near = x @ centroids.T
             lists = np.argsort(-near, axis=1, kind="stable")[:, :probes]
             asks = np.asarray(batch.column("asks").take(pa.array(at)))
+            bar = np.full(len(x), -np.inf)
+            bar[asks] = bars(x[asks], batch.column("id").to_numpy()[at][asks], lists[asks])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(at)), pa.array(list(x), pa.list_(pa.float64())), pa.array(lists[:, 0].astype(np.int32)),
-                 pa.array([p if a else None for p, a in zip(lists.astype(np.int32), asks)], pa.list_(pa.int32()))], names=["id", "v", "list", "probes"])
+                 pa.array([p if a else None for p, a in zip(lists.astype(np.int32), asks)], pa.list_(pa.int32())), pa.array(bar)],
+                names=["id", "v", "list", "probes", "bar"])
 
-    placed = frames.cut_lineage(source.mapInArrow(assign, "id long, v array<double>, list int, probes array<int>"))
-    asking = placed.where("probes IS NOT NULL").select("id", "v", F.explode("probes").alias("list"))
+    placed = frames.cut_lineage(source.mapInArrow(assign, "id long, v array<double>, list int, probes array<int>, bar double"))
+    asking = placed.where("probes IS NOT NULL").select("id", "v", "bar", F.explode("probes").alias("list"))
     # one row for each list, so small whatever the data
     sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     sizes = F.broadcast(frames.cut_lineage(sizes.join(asking.groupBy("list").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("query_blocks")), "list")))
@@ -145,13 +171,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
     def spread(side, own, own_name, other, other_name, asks):
         return (side.join(sizes, "list").withColumn(own_name, F.pmod(F.xxhash64("id"), F.col(own)))
                 .withColumn(other_name, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-                .select("list", "x", "y", "id", "v", F.lit(asks).alias("asks")))
+                .select("list", "x", "y", "id", "v", "bar", F.lit(asks).alias("asks")))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         ask, have = block[block.asks], block[~block.asks].sort_values("id")
         if ask.empty or have.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return scan(np.stack(ask.v), ask.id.to_numpy(), np.stack(have.v), have.id.to_numpy(), k)
+        return scan(np.stack(ask.v), ask.id.to_numpy(), np.stack(have.v), have.id.to_numpy(), k, ask.bar.to_numpy())
 
     both = spread(placed, "blocks", "x", "query_blocks", "y", False).union(spread(asking, "query_blocks", "y", "blocks", "x", True))
     found = both.groupBy("list", "x", "y").applyInPandas(search, out)

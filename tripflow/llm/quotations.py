@@ -78,14 +78,17 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
                .where("parent_id IS NOT NULL"))
     parents = frames.cut_lineage(parents)
 
-    # each round doubles how far every message sees towards the first one
-    paths = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).cast("long").alias("depth"))
+    # each round doubles how far a message sees; those that see a first message rest
+    climbing = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).cast("long").alias("depth"))
+    rested = climbing.limit(0)
     while True:
-        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        paths = frames.cut_lineage(paths.join(above, "top", "left").select(
+        above = rested.union(climbing).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        seen = frames.cut_lineage(climbing.join(above, "top", "left").select(
             "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        if not paths.where("moved").limit(1).count():
+        rested = rested.union(seen.where("NOT moved").drop("moved"))
+        climbing = seen.where("moved").drop("moved")
+        if climbing.isEmpty():
             break
-        paths = paths.drop("moved")
+    paths = rested
     return (said.select("message_id", "text").join(parents, "message_id", "left").join(paths, "message_id", "left")
             .select(F.coalesce("top", "message_id").alias("conversation_id"), "message_id", "parent_id", F.coalesce("depth", F.lit(0)).alias("depth"), "text"))
