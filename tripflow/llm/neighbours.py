@@ -65,6 +65,16 @@ def probes_for(x: np.ndarray, centroids: np.ndarray, k: int, recall: float, quer
     return 1 + int(np.quantile(np.take_along_axis(rank_of, own[near], axis=1), recall, method="higher"))
 
 
+def _unseen(seen, full_q, full_x, rest_q, rest_x, columns: int):
+    """Most that the unseen columns are likely to add to an inner product.
+
+    After the rotation they point as much the same way as the seen ones do, give
+    or take a few deviations, and never add more than their lengths allow.
+    """
+    length = np.sqrt(np.maximum((full_q**2 - rest_q**2) * (full_x**2 - rest_x**2), 1e-300))
+    return rest_q * rest_x * np.minimum(1, np.maximum(seen / length, 0) + DEVIATIONS / np.sqrt(max(columns, 1)))
+
+
 def scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
          bar: np.ndarray | None = None, tile: int = 2048) -> pd.DataFrame:
     """The k best candidates of each query in one list; none below ``bar`` is needed."""
@@ -73,19 +83,20 @@ def scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     q, x = queries @ rotation, vectors @ rotation
     edges = [0, *sorted({max(1, width // 4), max(1, width // 2), width})]
     rest_q, rest_x = ([np.sqrt(np.maximum((m[:, e:] ** 2).sum(axis=1), 0)) for e in edges[1:]] for m in (q, x))
+    full_q, full_x = (np.linalg.norm(m, axis=1) for m in (q, x))
     best = pd.DataFrame({"query_id": query_ids[:0], "vec_id": ids[:0], "score": np.zeros(0), "row": np.zeros(0, np.int64)})
     least = np.full(len(q), -np.inf) if bar is None else bar.copy()
     start, size = 0, min(tile, 8 * k)  # a short first tile sets the bar
     while start < len(x):
         part = slice(start, start + size)
         seen = q[:, :edges[1]] @ x[part, :edges[1]].T
-        unseen = DEVIATIONS * rest_q[0][:, None] * rest_x[0][part][None] / np.sqrt(max(width - edges[1], 1))
+        unseen = _unseen(seen, full_q[:, None], full_x[part][None], rest_q[0][:, None], rest_x[0][part][None], width - edges[1])
         row, col = np.nonzero(seen + unseen >= least[:, None] - 1e-9)
         seen = seen[row, col]
         for step in range(1, len(edges) - 1):
             a, b = edges[step], edges[step + 1]
             seen = seen + np.einsum("ij,ij->i", q[row, a:b], x[start + col, a:b])
-            unseen = DEVIATIONS * rest_q[step][row] * rest_x[step][start + col] / np.sqrt(max(width - b, 1))
+            unseen = _unseen(seen, full_q[row], full_x[start + col], rest_q[step][row], rest_x[step][start + col], width - b)
             keep = seen + unseen >= least[row] - 1e-9
             row, col, seen = row[keep], col[keep], seen[keep]
         other = query_ids[row] != ids[start + col]
