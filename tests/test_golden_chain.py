@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from golden import AFTER_BATCH_0, AFTER_BATCH_1, SILVER_MINUTES, as_map, bronze_df, write_drop_files, zones_df
+from tripflow.fs import count_files
 from tripflow.layout import Layout
 from tripflow.operators.gold import busy_zone_report, hourly_zone_totals
 from tripflow.operators.silver import silver_rejects, to_silver
@@ -96,3 +97,66 @@ def test_restart_after_changes_stored_but_gold_not_updated(spark):
     runner.wait([jobs.start_gold(layout, max_files=1, available_now=True)])
     assert as_map(layout.gold().read().collect()) == AFTER_BATCH_1
     assert layout.gold().read_changes(0).count() == 3 + 4
+
+
+def test_a_replay_restores_a_month_that_a_crash_emptied(spark, tmp_path):
+    table = GoldTable(spark, f"{tmp_path}/gold", f"{tmp_path}/changes").create()
+    zones = zones_df(spark)
+    whole = hourly_zone_totals(to_silver(bronze_df(spark), zones))
+    first = F.col("pickup_start_time") == F.lit("2016-01-01 00:00:00").cast("timestamp")
+    table.commit(whole.where(~first), 1)
+    table.commit(whole.where(first), 2)
+    # The crash: version 2 is stored, but its month has lost all its files.
+    month = os.path.join(table.data_path(), "pickup_month=2016-01")
+    for name in os.listdir(month):
+        os.remove(os.path.join(month, name))
+    spark.catalog.refreshByPath(table.data_path())
+    assert table.read().count() == 1
+    assert not table.commit(whole.where(first), 2)
+    assert as_map(table.read().collect()) == AFTER_BATCH_1
+
+
+def test_compaction_keeps_rows_in_fewer_files(spark, tmp_path):
+    table = GoldTable(spark, f"{tmp_path}/gold", f"{tmp_path}/changes").create()
+    table.commit(hourly_zone_totals(to_silver(bronze_df(spark), zones_df(spark))), 1, spread=8)
+    before = count_files(spark, table.data_path())
+    table.compact()
+    assert as_map(table.read().collect()) == AFTER_BATCH_1
+    assert count_files(spark, table.data_path()) == 2 <= before
+
+
+def _loaded(spark, root):
+    """A chain whose bronze holds the golden trips, one dropped file each batch."""
+    layout = Layout(spark, str(root))
+    zones_df(spark).write.parquet(layout.table("zones"))
+    drop = os.path.join(root, "drop")
+    write_drop_files(drop)
+    runner.catch_up_ingest(layout, drop_path=drop, max_files=1)
+    return layout
+
+
+def test_layers_are_tables_of_the_catalog_and_a_reset_empties_them(spark, tmp_path):
+    layout = _loaded(spark, tmp_path)
+    runner.catch_up_refine(layout)
+    layout.register("golden_trips")
+    names = ["zones_bronze", "tripdata_bronze", "tripdata_silver", "tripdata_gold"]
+    count = lambda: [spark.table(f"golden_trips.{n}").count() for n in names]
+    assert count() == [3, 11, 6, 3]
+    assert as_map(spark.table("golden_trips.tripdata_gold").collect()) == AFTER_BATCH_1
+    assert layout.reset("silver") == ["silver", "gold"]
+    layout.register("golden_trips")
+    assert count() == [3, 11, 0, 0]
+    runner.catch_up_refine(layout)
+    assert as_map(layout.gold().read().collect()) == AFTER_BATCH_1
+
+
+def test_a_watermark_releases_hours_of_the_gold_stream(spark, tmp_path):
+    layout = _loaded(spark, tmp_path)
+    runner.wait([jobs.start_silver(layout, max_files=1, available_now=True)])
+    gold = jobs.start_gold(layout, max_files=1, watermark="1 day", available_now=True)
+    runner.wait([gold])
+    state = [p["stateOperators"][0] for p in gold.recentProgress if p["stateOperators"]]
+    assert sum(s["numRowsRemoved"] for s in state) == 2
+    assert state[-1]["numRowsTotal"] == 1
+    # The released hours of 2016 stay in gold.
+    assert layout.gold().read().count() == 3

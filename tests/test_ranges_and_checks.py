@@ -4,9 +4,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tripflow.operators.checks import feed_overlap, zone_id_conflicts, zone_name_collisions
-from tripflow.operators.ranges import file_ranges
+from tripflow.operators.ranges import file_ranges, sort_by_pickup
 from tripflow.schemas import RAW_TRIP
-from tripflow.sinks.files import FolderNotEmptyError, read_json_lines, write_range_files
+from tripflow.sinks.files import read_json_lines, write_range_files
 from tripflow.sources.history import read_csv_history, year_globs
 from tripflow.sources.zones import type_zones
 
@@ -20,22 +20,26 @@ def test_range_files_are_disjoint_and_sorted(spark):
     pickups = [None, None, "2016-01-01 00:00:00", "2016-01-01 00:00:00", " 2016", "2017-05-01 10:00:00",
                "2016-12-31 23:59:59", "é", "2016-06-01 00:00:00"] * 7
     out = os.path.join(tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir")), "drop")
-    write_range_files(_trips(spark, pickups), out, n_files=4)
+    written = write_range_files(_trips(spark, pickups), out, n_files=4)
     ranges = file_ranges(read_json_lines(spark, out)).orderBy("file_index").collect()
     assert len(ranges) <= 4
     assert sum(r.row_count for r in ranges) == len(pickups)
     for a, b in zip(ranges, ranges[1:]):
         assert a.max_pickup is None or a.max_pickup.encode() < b.min_pickup.encode()
-    for path in sorted(p for p in os.listdir(out) if p.startswith("pickup_range=")):
-        files = [f for f in os.listdir(os.path.join(out, path)) if f.endswith(".json")]
+    for path in sorted(p for p in os.listdir(written) if p.startswith("pickup_range=")):
+        files = [f for f in os.listdir(os.path.join(written, path)) if f.endswith(".json")]
         assert len(files) == 1
-        got = [r.tpep_pickup_datetime for r in spark.read.schema(RAW_TRIP).json(os.path.join(out, path)).collect()]
+        got = [r.tpep_pickup_datetime for r in spark.read.schema(RAW_TRIP).json(os.path.join(written, path)).collect()]
         assert got == sorted(got, key=lambda s: (s is not None, (s or "").encode()))
-    try:
-        write_range_files(_trips(spark, ["x"]), out, 2)
-        raise AssertionError("wrote into a folder that holds files")
-    except FolderNotEmptyError:
-        pass
+    # A second export replaces the first.
+    write_range_files(_trips(spark, ["x"]), out, 2)
+    assert [r.tpep_pickup_datetime for r in read_json_lines(spark, out).collect()] == ["x"]
+
+
+def test_sort_by_pickup_orders_by_bytes_with_nulls_first(spark):
+    pickups = ["2016-01-02", None, "é", " 2016", "2016-01-01", "B", None]
+    got = [r.tpep_pickup_datetime for r in sort_by_pickup(_trips(spark, pickups)).collect()]
+    assert got == [None, None, " 2016", "2016-01-01", "2016-01-02", "B", "é"]
 
 
 def test_csv_history_binds_by_position(spark):

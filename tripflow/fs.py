@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as an object of it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -18,19 +19,19 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_and_path(spark, path)
+    fs, p = file_system(spark, path)
     fs.mkdirs(p)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst``; False when ``dst`` already exists."""
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     if fs.exists(d):
         return False
     parent = d.getParent()
@@ -41,7 +42,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
-    fs, p = _fs_and_path(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
@@ -49,7 +50,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def _write_new(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text``, atomically; False if it already exists."""
-    fs, p = _fs_and_path(spark, path)
+    fs, p = file_system(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(str(p.getParent()) + "/." + p.getName() + ".tmp-"
                                         + jvm.java.util.UUID.randomUUID().toString())
@@ -62,7 +63,7 @@ def _write_new(spark: SparkSession, path: str, text: str) -> bool:
 
 
 def _read(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_and_path(spark, path)
+    fs, p = file_system(spark, path)
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
@@ -106,7 +107,7 @@ def get_pointer(spark: SparkSession, folder: str, name: str) -> str | None:
 
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Data files below ``path``, recursively, ignoring hidden entries."""
-    fs, p = _fs_and_path(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return 0
     it = fs.listFiles(p, True)
@@ -119,19 +120,3 @@ def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int
         if st.getPath().getName().endswith(suffix):
             n += 1
     return n
-
-
-def file_sizes(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[int]:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, True)
-    sizes = []
-    while it.hasNext():
-        st = it.next()
-        parts = str(st.getPath()).split("/")
-        if any(x.startswith(("_", ".")) for x in parts[len(str(p).split("/")):]):
-            continue
-        if st.getPath().getName().endswith(suffix):
-            sizes.append(int(st.getLen()))
-    return sizes

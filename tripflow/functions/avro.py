@@ -47,14 +47,6 @@ def kinds_of(schema: T.StructType) -> list[str]:
     return [kind_of(f.dataType) for f in schema.fields]
 
 
-def avro_schema_json(schema: T.StructType, name: str = "topLevelRecord") -> str:
-    """The Avro record schema, as JSON text, of a flat StructType."""
-    import json
-
-    fields = [{"name": f.name, "type": [kind_of(f.dataType), "null"]} for f in schema.fields]
-    return json.dumps({"type": "record", "name": name, "fields": fields})
-
-
 # ---------------------------------------------------------------- encoding
 
 

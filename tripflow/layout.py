@@ -4,8 +4,7 @@ A chain has a root folder. Every layer keeps a ``_CURRENT`` pointer (its newest
 ``_CURRENT-<n>`` file) naming its
 live generation; its data and the checkpoints of the streams writing it sit in
 that generation. Resetting a layer (and every layer built from it) points it
-at a fresh, empty generation and drops its catalog entry, so a full reload
-starts clean while nothing already written is deleted.
+at a fresh, empty generation, so a full reload starts clean while nothing already written is deleted.
 
 Bronze has one sink per feed: two streams appending to one Parquet sink folder
 would lose rows, so readers take the union of the feed folders.
@@ -17,10 +16,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow import fs
-from tripflow.schemas import BRONZE, SILVER, ZONES
+from tripflow.schemas import BRONZE, GOLD, SILVER, ZONES
 from tripflow.sinks.gold_table import GoldTable
 
 LAYERS = ("zones", "bronze", "silver", "gold")
@@ -90,12 +88,26 @@ class Layout:
     def read_silver(self) -> DataFrame:
         return self.spark.read.schema(SILVER).parquet(self.table("silver"))
 
-    def register(self) -> None:
-        """Expose the layers to SQL under their table names."""
-        self.read_zones().createOrReplaceTempView(TABLE_NAMES["zones"])
-        self.read_bronze().createOrReplaceTempView(TABLE_NAMES["bronze"])
-        self.read_silver().createOrReplaceTempView(TABLE_NAMES["silver"])
-        self.gold().read().createOrReplaceTempView(TABLE_NAMES["gold"])
+    def register(self, database: str = "trips") -> None:
+        """Make the layers tables of ``database``, so SQL reads them by name.
+
+        A name that exists is pointed at this chain's data; no data is moved or
+        deleted. Bronze is a view over the tables of its feeds. Call it again
+        after a reset or a compaction, which move a layer.
+        """
+        folder = f"{self.root.rstrip('/')}/catalog"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+        feeds = {f"{TABLE_NAMES['bronze']}_{f}": (BRONZE, self.bronze_feed(f)) for f in FEEDS}
+        stored = {TABLE_NAMES["zones"]: (ZONES, self.table("zones")), **feeds,
+                  TABLE_NAMES["silver"]: (SILVER, self.table("silver")),
+                  TABLE_NAMES["gold"]: (GOLD, self.gold().data_path())}
+        for name, (schema, path) in stored.items():
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(f"{database}.{name}")
+        both = " UNION ALL ".join(f"SELECT * FROM {database}.{name}" for name in feeds)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{TABLE_NAMES['bronze']} AS {both}")
 
     # ------------------------------------------------------------ reset
     def reset(self, layer: str) -> list[str]:
@@ -107,15 +119,6 @@ class Layout:
         done = []
         for name in (layer, *DOWNSTREAM[layer]):
             fs.set_pointer(self.spark, self._layer_root(name), "CURRENT", f"gen-{uuid.uuid4().hex[:12]}")
-            self.spark.catalog.dropTempView(TABLE_NAMES[name])
             done.append(name)
         self.prepare()
         return done
-
-
-def empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

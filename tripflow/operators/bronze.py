@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.schemas import BRONZE, RAW_TRIP_COLUMNS
+from tripflow.schemas import BRONZE
 
 DEFAULT_COLOR = "yellow"
 
@@ -45,7 +45,3 @@ def align_to_bronze(raw: DataFrame, color: str = DEFAULT_COLOR, id_col: Column |
         else:
             cols.append(F.col(_RENAMED.get(f.name, f.name)).cast(f.dataType).alias(f.name))
     return raw.select(*cols, *[F.col(k) for k in keep])
-
-
-def raw_columns() -> list[str]:
-    return list(RAW_TRIP_COLUMNS)

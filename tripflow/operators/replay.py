@@ -21,7 +21,6 @@ from tripflow.operators.bronze import DEFAULT_COLOR, align_to_bronze
 from tripflow.operators.gold import hourly_zone_totals
 from tripflow.operators.ordering import ordered_positions, running_max_before
 from tripflow.operators.silver import small_enough_to_broadcast, to_silver
-from tripflow.operators.upsert import latest_images
 from tripflow.schemas import (
     GOLD_CHANGE_COLUMNS,
     GOLD_COLUMNS,
@@ -108,10 +107,6 @@ def change_summary(changes: DataFrame) -> DataFrame:
     )
 
 
-def gold_from_changes(changes: DataFrame) -> DataFrame:
-    return latest_images(changes)
-
-
 def literal_merge(running: DataFrame) -> DataFrame:
     """Gold as a merge that never matches leaves it: every emission inserted."""
     return running.select(*GOLD_COLUMNS)

@@ -47,8 +47,7 @@ def stage_messages(spark: SparkSession, tables_dir: str, log: str, topic: str =
 def history_to_gold_job(spark: SparkSession, tables_dir: str, n_files: int = DEFAULT_STAGED_FILES) -> DataFrame:
     """Stage the 2016-2019 history as files, ingest them, refine to silver and gold."""
     layout = layout_with_zones(spark, tables_dir, "history-gold")
-    drop = f"{layout.root}/staged/drop"
-    stage_files(spark, tables_dir, drop, n_files)
+    drop = stage_files(spark, tables_dir, f"{layout.root}/staged/drop", n_files)
     runner.catch_up(layout, drop_path=drop, pattern=STAGED_PATTERN)
     return layout.gold().read()
 
@@ -60,9 +59,8 @@ def history_dual_feed_gold_job(spark: SparkSession, tables_dir: str,
     Every trip arrives twice, once per feed, so every total is doubled.
     """
     layout = layout_with_zones(spark, tables_dir, "history-dual")
-    drop = f"{layout.root}/staged/drop"
     log = f"{layout.root}/staged/topic"
-    stage_files(spark, tables_dir, drop, n_files)
+    drop = stage_files(spark, tables_dir, f"{layout.root}/staged/drop", n_files)
     stage_messages(spark, tables_dir, log)
     runner.catch_up(layout, drop_path=drop, topic_log=log, pattern=STAGED_PATTERN)
     return layout.gold().read()

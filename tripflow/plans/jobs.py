@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import fs
 from tripflow.functions.times import (
     DEFAULT_HI,
     DEFAULT_LO,
@@ -201,11 +202,15 @@ def stage_trip_messages_job(spark: SparkSession, tables_dir: str, topic: str = D
     return published.select("key", "value")
 
 
-def topic_publish_job(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Publish the staged messages and return what the topic holds afterwards."""
+def topic_publish_job(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                      options: dict | None = None) -> DataFrame:
+    """Publish the staged messages and return what the topic holds afterwards.
+
+    ``options`` go to the writer of the topic.
+    """
     encoded = messages.encode_messages(history_rows(spark, tables_dir), keep=("tpep_pickup_datetime",))
     log = f"{new_work_dir(spark, 'topic')}/log"
-    published = publish_records(encoded, log, topic, order_col="tpep_pickup_datetime")
+    published = publish_records(encoded, log, topic, order_col="tpep_pickup_datetime", options=options)
     return published.select("key", "value", "topic", "partition", "offset")
 
 
@@ -374,7 +379,7 @@ def busy_zone_report_job(spark: SparkSession, tables_dir: str, threshold: int =
 
 
 def layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze = fan_in_bronze(spark, tables_dir).persist()
+    bronze = fan_in_bronze(spark, tables_dir)
     silver = to_silver(bronze, zones(spark, tables_dir))
     return checks.layer_counts([
         ("files", drops(spark, tables_dir)),
@@ -420,7 +425,7 @@ def change_capture_job(spark: SparkSession, tables_dir: str, version: int = 1) -
     root = new_work_dir(spark, "capture")
     target = history_gold_batch_job(spark, tables_dir)
     gold = GoldTable(spark, f"{root}/gold", f"{root}/changes").create()
-    gold._write_months(target)
+    gold.commit(target, version - 1)
     gold.commit(drops_gold(spark, tables_dir), version)
     return gold.read_changes(version).where(F.col("_commit_version") == version)
 
@@ -444,8 +449,17 @@ def literal_merge_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.literal_merge(_running(spark, tables_dir))
 
 
+def _stored_changes(spark: SparkSession, tables_dir: str) -> GoldTable:
+    """A gold table, still empty, that holds the change feed of the dropped files."""
+    root = new_work_dir(spark, "changes")
+    gold = GoldTable(spark, f"{root}/gold", f"{root}/changes").create()
+    gold.store_versions(replay.change_feed(_running(spark, tables_dir), 0))
+    return gold
+
+
 def gold_change_feed_job(spark: SparkSession, tables_dir: str, start_version: int = 0) -> DataFrame:
-    return replay.change_feed(_running(spark, tables_dir), start_version)
+    """The change feed stored version by version, read back from ``start_version`` on."""
+    return _stored_changes(spark, tables_dir).read_changes(start_version)
 
 
 def change_feed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,10 +468,7 @@ def change_feed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_from_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rebuilt from the stored change feed alone."""
-    root = new_work_dir(spark, "changes")
-    gold = GoldTable(spark, f"{root}/gold", f"{root}/changes").create()
-    feed = replay.change_feed(_running(spark, tables_dir), 0)
-    feed.write.mode("append").partitionBy("_commit_version").parquet(f"{root}/changes")
+    gold = _stored_changes(spark, tables_dir)
     gold.rebuild_from_changes()
     return gold.read()
 
@@ -475,11 +486,12 @@ def micro_batch_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_work_dir(spark, "micro-batch")
     gold = GoldTable(spark, f"{root}/gold", f"{root}/changes").create()
-    running = _running(spark, tables_dir).persist()
-    batches = [r[0] for r in running.select("batch_id").distinct().orderBy("batch_id").collect()]
+    emitted = f"{root}/emitted"
+    (_running(spark, tables_dir).repartitionByRange("batch_id", "pickup_start_time")
+     .write.partitionBy("batch_id").parquet(emitted))
+    batches = sorted(int(n.split("=")[1]) for n in fs.list_names(spark, emitted) if n.startswith("batch_id="))
     for b in batches:
-        gold.commit(running.where(F.col("batch_id") == b).select(*GOLD_COLUMNS), b, check=False)
-    running.unpersist()
+        gold.commit(spark.read.parquet(f"{emitted}/batch_id={b}").select(*GOLD_COLUMNS), b, check=False)
     return gold.read()
 
 
@@ -487,7 +499,7 @@ def compact_gold_job(spark: SparkSession, tables_dir: str, target_rows_per_file:
     """Gold of both feeds written in many small files, then compacted; read back."""
     root = new_work_dir(spark, "compact")
     gold = GoldTable(spark, f"{root}/gold", f"{root}/changes").create()
-    gold._write_months(fan_in_gold(spark, tables_dir), spread=64)
+    gold.commit(fan_in_gold(spark, tables_dir), 1, spread=64)
     gold.compact(target_rows_per_file)
     return gold.read()
 

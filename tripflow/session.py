@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tripflow import fs
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -51,13 +53,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job state: ``spark.checkpoint.dir`` of the session.
 
-    Where the session names none (a local test run), a fresh local folder is
-    created and registered as the checkpoint folder.
+    Where a local session names none, a fresh local folder is created and
+    registered as the checkpoint folder. On a cluster it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tripflow-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -67,10 +71,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     path = f"{shared_root(spark)}/tripflow/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs.mkdirs(spark, path)
     return path
 
 

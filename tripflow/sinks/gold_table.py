@@ -12,8 +12,9 @@ Layout under the table folder:
 
 ``commit(source, version)`` is safe to repeat: when the version's changes are
 already stored it does not recompute them (that would turn inserts into
-updates), it re-applies the stored post-images, which are totals, not
-increments. A crash between the two steps is repaired by the next attempt.
+updates), it rebuilds the months of that version from all stored changes. That
+also repairs a month which a crash left half overwritten or empty. So gold is
+only ever written by versions whose changes are stored first.
 Gold is small whatever the input size (colors x zones x hours), so the months
 of one batch are collected to choose the partitions to rewrite.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from tripflow import fs
 from tripflow.operators.upsert import change_rows, check_unique_keys, keyed_upsert, latest_images
-from tripflow.schemas import GOLD, GOLD_CHANGES, GOLD_COLUMNS, INSERT, UPDATE_POSTIMAGE
+from tripflow.schemas import GOLD, GOLD_CHANGE_COLUMNS, GOLD_CHANGES, GOLD_COLUMNS, INSERT, UPDATE_POSTIMAGE
 
 PARTITION = "pickup_month"
 VERSION_PREFIX = "_commit_version="
@@ -75,6 +76,7 @@ class GoldTable:
         return (
             self.spark.read.schema(GOLD_CHANGES).parquet(self.changes_path)
             .where(F.col("_commit_version") >= F.lit(int(start_version)))
+            .select(*GOLD_CHANGE_COLUMNS)
         )
 
     def versions(self) -> list[int]:
@@ -85,16 +87,16 @@ class GoldTable:
         return f"{self.changes_path}/{VERSION_PREFIX}{int(version)}"
 
     # -------------------------------------------------------------- writes
-    def commit(self, source: DataFrame, version: int, check: bool = True) -> bool:
-        """Upsert ``source`` as ``version``; False when the version was a replay."""
-        fresh = not fs.exists(self.spark, self.version_path(version))
-        months = None
-        if fresh:
-            if check:
-                check_unique_keys(source)
-            months = self._record_changes(source, version)
-        self._apply(version, months)
-        return fresh
+    def commit(self, source: DataFrame, version: int, check: bool = True, spread: int | None = None) -> bool:
+        """Upsert ``source`` as ``version``; False when the version was a replay.
+
+        ``spread`` tasks write the months if given, else few files are written.
+        """
+        if fs.exists(self.spark, self.version_path(version)):
+            self.rebuild_from_changes(version)
+            return False
+        self._apply(version, self.record_changes(source, version, check), spread)
+        return True
 
     def commit_changes(self, changes: DataFrame, version: int) -> bool:
         """Store ready-made change rows of one version (kept if already stored)."""
@@ -102,13 +104,27 @@ class GoldTable:
         changes.drop("_commit_version").write.parquet(stage)
         return fs.rename(self.spark, stage, self.version_path(version))
 
+    def store_versions(self, changes: DataFrame) -> None:
+        """Store the change rows of many versions, each whole and once.
+
+        A version that is already stored is kept as it is.
+        """
+        stage = f"{self.changes_path}/_staging/{uuid.uuid4().hex}"
+        (changes.repartitionByRange("_commit_version", "pickup_start_time")
+         .write.partitionBy("_commit_version").parquet(stage))
+        for name in fs.list_names(self.spark, stage):
+            if name.startswith(VERSION_PREFIX):
+                fs.rename(self.spark, f"{stage}/{name}", f"{self.changes_path}/{name}")
+
     def _months(self, df: DataFrame) -> list[str]:
         return [r[0] for r in df.select(month_of().alias("m")).distinct().collect() if r[0] is not None]
 
-    def _record_changes(self, source: DataFrame, version: int) -> list[str]:
+    def record_changes(self, source: DataFrame, version: int, check: bool = True) -> list[str]:
         """Store the change rows of ``source`` as ``version``; return its months."""
         src = source.select(*GOLD_COLUMNS).persist()
         try:
+            if check:
+                check_unique_keys(src)
             months = self._months(src)
             target = self.read_months(months)
             self.commit_changes(change_rows(target, src, version), version)
@@ -116,7 +132,7 @@ class GoldTable:
         finally:
             src.unpersist()
 
-    def _apply(self, version: int, months: list[str] | None = None) -> None:
+    def _apply(self, version: int, months: list[str], spread: int | None) -> None:
         """Write the version's inserts and post-images into the months they touch."""
         post = (
             self.spark.read.schema(GOLD_CHANGES).parquet(self.changes_path)
@@ -124,29 +140,30 @@ class GoldTable:
                    & F.col("_change_type").isin(INSERT, UPDATE_POSTIMAGE))
             .select(*GOLD_COLUMNS)
         )
-        if months is None:
-            months = self._months(post)
-        if not months:
-            return
-        merged = keyed_upsert(self.read_months(months), post, check=False)
-        self._write_months(merged)
-
-    def _write_months(self, rows: DataFrame, path: str | None = None, spread: int | None = None) -> None:
-        """Overwrite the months present in ``rows``; one file per month unless
+        if months:
+            self._write_months(keyed_upsert(self.read_months(months), post, check=False), spread)
+
+    def _write_months(self, rows: DataFrame, spread: int | None = None) -> None:
+        """Overwrite the months present in ``rows``, in few files unless
         ``spread`` tasks write them (many small files, as streams leave them)."""
         tagged = rows.withColumn(PARTITION, month_of())
-        tagged = tagged.repartition(spread) if spread else tagged.repartition(PARTITION)
+        tagged = tagged.repartition(spread) if spread else tagged.hint("rebalance", F.col(PARTITION))
         (
             tagged
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
-            .parquet(path or self.data_path())
+            .parquet(self.data_path())
         )
 
-    def rebuild_from_changes(self) -> None:
-        """Rewrite every month of gold from the newest image per key in the feed."""
-        self._write_months(latest_images(self.read_changes(0)))
+    def rebuild_from_changes(self, since: int = 0) -> None:
+        """Rewrite the months that versions from ``since`` on changed.
+
+        Their rows come from the newest image of each key in the whole feed.
+        """
+        months = self._months(self.read_changes(since))
+        if months:
+            self._write_months(latest_images(self.read_changes(0).where(month_of().isin(months))))
 
     def compact(self, target_rows_per_file: int = 1_000_000) -> str:
         """Rewrite gold into a new generation of few, well-sized files.
@@ -160,7 +177,7 @@ class GoldTable:
         new_path = f"{self.path}/{gen}"
         rows = self.spark.read.schema(GOLD_STORED).parquet(current)
         (
-            rows.repartition(PARTITION)
+            rows.hint("rebalance", F.col(PARTITION))
             .write.option("maxRecordsPerFile", int(target_rows_per_file))
             .partitionBy(PARTITION)
             .parquet(new_path)

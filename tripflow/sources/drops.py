@@ -23,8 +23,3 @@ def read_drop_stream(spark: SparkSession, path: str, *, max_files: int | None =
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.json(f"{path.rstrip('/')}/{pattern}")
-
-
-def read_drops(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """Batch read of the same files."""
-    return spark.read.schema(RAW_TRIP).json(f"{path.rstrip('/')}/{pattern}")

@@ -9,6 +9,8 @@ already landed as a table with its ``source_file`` and ``line_no``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,10 @@ def file_year(source_file) -> "F.Column":
 
 def select_history_years(history: DataFrame, years: Iterable[int] = DEFAULT_YEARS,
                          file_col: str = "source_file") -> DataFrame:
-    """Rows of landed history whose file year is among ``years``: 18 raw columns."""
+    """Rows of landed history whose file year is among ``years``: 18 raw columns.
+
+    The plain text condition adds nothing to the result; Spark hands it to the scan.
+    """
     ys = sorted(set(int(y) for y in years))
-    return history.where(file_year(F.col(file_col)).isin(ys)).select(*RAW_TRIP_COLUMNS)
+    named = reduce(or_, [F.col(file_col).contains(f"yellow_{y:04d}-") for y in ys], F.lit(False))
+    return history.where(named & file_year(F.col(file_col)).isin(ys)).select(*RAW_TRIP_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripflow.sources.drops import MAX_FILE_AGE
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
@@ -17,7 +19,7 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType,
     A layer written by a streaming file sink is listed through the sink's own
     log, so only committed files are read, each once.
     """
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    reader = spark.readStream.schema(schema).option("latestFirst", False).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(path)

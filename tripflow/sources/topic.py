@@ -3,7 +3,7 @@
 With a Kafka connector on the classpath and brokers given, the topic is read
 with Spark's ``kafka`` source. Without one, a topic is a folder of Parquet
 files holding the same records (key, value, topic, partition, offset,
-timestamp, timestampType), as ``tripflow.plans.staging.publish_records``
+timestamp, timestampType), as ``tripflow.sinks.topic.publish_records``
 writes them; it is read as a file stream, each file once.
 """
 
@@ -17,16 +17,21 @@ from tripflow.sources.drops import MAX_FILE_AGE
 
 DEFAULT_TOPIC = "yellow_taxi"
 DEFAULT_MAX_OFFSETS = 960000
+#: Most records that publishing puts into one file of a Parquet topic folder.
+DEFAULT_RECORDS_PER_FILE = 100_000
 
 
-def kafka_available(spark: SparkSession) -> bool:
-    """True when the Kafka data source can be loaded by this session."""
-    try:
-        spark.read.format("kafka").option("kafka.bootstrap.servers", "localhost:1") \
-            .option("subscribe", "probe").load().schema
-        return True
-    except Exception:
-        return False
+def files_within(spark: SparkSession, log_path: str, max_offsets: int) -> int:
+    """How many topic files hold at most ``max_offsets`` records together.
+
+    Files to come may be as full as the fullest one now, or as publishing makes
+    them. A file that alone holds more than the cap is an error.
+    """
+    stored = spark.read.schema(TOPIC_RECORD).parquet(log_path)
+    fullest = stored.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 0
+    if fullest > max_offsets:
+        raise ValueError(f"a file under {log_path} holds {fullest} records, over the {max_offsets} allowed in a batch")
+    return max_offsets // max(fullest, min(DEFAULT_RECORDS_PER_FILE, max_offsets))
 
 
 def read_topic_stream(spark: SparkSession, topic: str = DEFAULT_TOPIC, *,
@@ -41,8 +46,8 @@ def read_topic_stream(spark: SparkSession, topic: str = DEFAULT_TOPIC, *,
     ``bootstrap_servers`` selects the Kafka source, where ``max_offsets`` caps
     the records of a batch and lost offsets are tolerated unless
     ``fail_on_data_loss``; ``options`` pass through (authentication, timeouts).
-    ``log_path`` selects a Parquet topic folder instead, where the batch cap is
-    ``max_files`` files (publishing bounds the records per file).
+    ``log_path`` selects a Parquet topic folder instead; a batch then takes as
+    many files as stay within ``max_offsets`` records, and at most ``max_files``.
     """
     if bootstrap_servers:
         reader = (
@@ -62,11 +67,9 @@ def read_topic_stream(spark: SparkSession, topic: str = DEFAULT_TOPIC, *,
     reader = (spark.readStream.schema(TOPIC_RECORD).option("latestFirst", False)
               .option("maxFileAge", MAX_FILE_AGE)
               .option("ignoreMissingFiles", str(not fail_on_data_loss).lower()))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    caps = [int(max_files)] if max_files else []
+    if max_offsets:
+        caps.append(files_within(spark, log_path, int(max_offsets)))
+    if caps:
+        reader = reader.option("maxFilesPerTrigger", min(caps))
     return reader.parquet(log_path).where(F.col("topic") == F.lit(topic))
-
-
-def read_topic(spark: SparkSession, log_path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Batch read of every record of ``topic`` in a Parquet topic folder."""
-    return spark.read.schema(TOPIC_RECORD).parquet(log_path).where(F.col("topic") == F.lit(topic))

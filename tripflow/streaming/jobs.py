@@ -26,13 +26,18 @@ from tripflow.operators.messages import decode_trip_values
 from tripflow.operators.silver import to_silver
 from tripflow.schemas import BRONZE, GOLD_CHANGES, SILVER
 from tripflow.sinks.gold_table import GoldTable
-from tripflow.sources.drops import DEFAULT_MAX_FILES, read_drop_stream
+from tripflow.sources.drops import DEFAULT_MAX_FILES, MAX_FILE_AGE, read_drop_stream
 from tripflow.sources.tables import read_table_stream
 from tripflow.sources.topic import DEFAULT_MAX_OFFSETS, DEFAULT_TOPIC, read_topic_stream
 
 DEFAULT_INTERVAL = "1 second"
 
 
+def files_per_batch(spark: SparkSession, max_files: int | None = None) -> int:
+    """Files a stream over a stored layer takes per batch: twice the cores by default, 0 for no cap."""
+    return 2 * spark.sparkContext.defaultParallelism if max_files is None else max_files
+
+
 def _with_trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -81,8 +86,13 @@ def start_message_ingest(layout: Layout, *, topic: str = DEFAULT_TOPIC, color: s
 
 
 def bronze_stream(layout: Layout, max_files: int | None = None, feeds=FEEDS) -> DataFrame:
-    """Bronze read as a stream from its first file: the union of its feed sinks."""
-    parts = [read_table_stream(layout.spark, layout.bronze_feed(f), BRONZE, max_files) for f in feeds]
+    """Bronze read as a stream from its first file: the union of its feed sinks.
+
+    The feeds share the cap of ``max_files`` a batch; each may read one at least.
+    """
+    cap = files_per_batch(layout.spark, max_files)
+    each = cap and max(1, cap // len(feeds))
+    parts = [read_table_stream(layout.spark, layout.bronze_feed(f), BRONZE, each) for f in feeds]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -105,7 +115,7 @@ def start_silver(layout: Layout, *, max_files: int | None = None, lo: str = DEFA
 
 
 def silver_stream(layout: Layout, max_files: int | None = None) -> DataFrame:
-    return read_table_stream(layout.spark, layout.table("silver"), SILVER, max_files)
+    return read_table_stream(layout.spark, layout.table("silver"), SILVER, files_per_batch(layout.spark, max_files))
 
 
 def gold_frame(layout: Layout, *, max_files: int | None = None, window: str = DEFAULT_WINDOW,
@@ -133,14 +143,14 @@ class GoldUpsert:
         version = int(batch_id) + 1
         if fs.exists(batch.sparkSession, table.version_path(version)):
             # A replayed batch: its changes are stored. The batch still runs so
-            # that the aggregation state of this batch is committed, then the
-            # stored post-images are re-applied (totals, never added twice).
+            # that the aggregation state of this batch is committed, then its
+            # months are rebuilt from the stored changes.
             batch.write.format("noop").mode("overwrite").save()
             table.commit(batch, version, check=False)
             return
         if self.fail_after_changes == version:
             self.fail_after_changes = None
-            table._record_changes(batch, version)
+            table.record_changes(batch, version, check=False)
             raise RuntimeError(f"stopped after storing the changes of version {version}")
         table.commit(batch, version, check=False)
 
@@ -165,7 +175,7 @@ def change_stream(spark: SparkSession, changes_path: str, start_version: int = 0
     A version's folder is renamed into place whole, so each version is seen
     once and entire.
     """
-    reader = spark.readStream.schema(GOLD_CHANGES).option("latestFirst", False)
+    reader = spark.readStream.schema(GOLD_CHANGES).option("latestFirst", False).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(changes_path).where(F.col("_commit_version") >= F.lit(int(start_version)))
