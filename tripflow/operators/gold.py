@@ -57,3 +57,17 @@ def busy_zone_report(gold: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Dat
         .orderBy(F.col("pickup_borough").asc_nulls_first(), F.col("pickup_zone").asc_nulls_first(),
                  F.col("pickup_start_time").asc_nulls_first())
     )
+
+
+def route_totals(silver: DataFrame) -> DataFrame:
+    """Trips, amounts, tips and mean minutes per pair of pickup and dropoff zone name.
+
+    A to B and B to A are two routes. Null names form their own groups; null
+    values are skipped.
+    """
+    return silver.groupBy("color", "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("tip_amount").alias("total_tips"),
+        F.avg("trip_minutes").alias("average_minutes"),
+    )

@@ -58,3 +58,18 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     out = local.join(F.broadcast(carried), _PART)
     best: Column = F.greatest(F.col("_carry"), F.col("_local_max"))
     return out.withColumn(name, best).drop(_PART, "_local_max", "_carry")
+
+
+def running_sums(df: DataFrame, order_col: str, value_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Replace each of ``value_cols`` by its sum over all rows up to and including the row.
+
+    Rows are ordered by ``order_col``, whose values must be distinct. Nulls count as 0.
+    """
+    ranged = _ranged(df, [order_col], partitions).persist()
+    w_local = Window.partitionBy(_PART).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    w_parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = ranged.groupBy(_PART).agg(*[F.sum(c).alias(c) for c in value_cols])
+    carried = per_part.select(_PART, *[F.sum(c).over(w_parts).alias(f"_carry_{c}") for c in value_cols])
+    local = ranged.withColumns({c: F.sum(c).over(w_local) for c in value_cols})
+    total = {c: F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_carry_{c}"), F.lit(0)) for c in value_cols}
+    return local.join(F.broadcast(carried), _PART).withColumns(total).select(*df.columns)

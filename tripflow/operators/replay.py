@@ -14,12 +14,13 @@ file_name); it is also the version of the changes it commits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.times import hour_bucket
 from tripflow.operators.bronze import DEFAULT_COLOR, align_to_bronze
-from tripflow.operators.gold import hourly_zone_totals
-from tripflow.operators.ordering import ordered_positions, running_max_before
+from tripflow.operators.gold import GROUP_COLUMNS, hourly_zone_totals
+from tripflow.operators.ordering import ordered_positions, running_max_before, running_sums
 from tripflow.operators.silver import small_enough_to_broadcast, to_silver
 from tripflow.schemas import (
     GOLD_CHANGE_COLUMNS,
@@ -32,6 +33,7 @@ from tripflow.schemas import (
 )
 
 DEFAULT_DELAY = "1 day"
+DEFAULT_LOSS_DELAYS = (1, 24, 168, 720)
 BATCH_TABLE_BROADCAST_LIMIT = 1_000_000
 
 
@@ -112,18 +114,94 @@ def literal_merge(running: DataFrame) -> DataFrame:
     return running.select(*GOLD_COLUMNS)
 
 
+def latest_before(silver_b: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """For each batch the largest pickup_time of the batches before it, as ``seen_max``.
+
+    Batches without silver rows are included if ``batches`` names them.
+    """
+    per_batch = silver_b.groupBy("batch_id").agg(F.max("pickup_time").alias("_batch_max"))
+    if batches is not None:
+        per_batch = batches.select("batch_id").join(per_batch, "batch_id", "left")
+    return running_max_before(per_batch, "batch_id", "_batch_max", "seen_max").select("batch_id", "seen_max")
+
+
+def _beside_rows(marks: DataFrame) -> DataFrame:
+    return F.broadcast(marks) if small_enough_to_broadcast(marks, BATCH_TABLE_BROADCAST_LIMIT) else marks
+
+
+def _counts(hour_end: Column, delay: Column) -> Column:
+    """Whether a row is counted: nothing was seen before, or its hour ends after the watermark."""
+    return F.col("seen_max").isNull() | (hour_end > F.col("seen_max") - delay)
+
+
 def watermarked_totals(silver_b: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Final gold under an event-time watermark of ``delay``.
 
     The watermark of batch b is the largest pickup_time of batches before b,
     minus ``delay``; a row of batch b counts only when its hour ends after it.
     """
-    per_batch = silver_b.groupBy("batch_id").agg(F.max("pickup_time").alias("_batch_max"))
-    marks = running_max_before(per_batch, "batch_id", "_batch_max", "_seen_max")
-    marks = marks.select("batch_id", (F.col("_seen_max") - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
-    if small_enough_to_broadcast(marks, BATCH_TABLE_BROADCAST_LIMIT):
-        marks = F.broadcast(marks)
-    hour_end = F.window("pickup_time", "1 hour").end
-    counted = silver_b.join(marks, "batch_id", "left").where(
-        F.col("_watermark").isNull() | (hour_end > F.col("_watermark")))
-    return hourly_zone_totals(counted)
+    rows = silver_b.join(_beside_rows(latest_before(silver_b)), "batch_id", "left")
+    return hourly_zone_totals(rows.where(_counts(hour_bucket("pickup_time").end, F.expr(f"INTERVAL {delay}"))))
+
+
+def _touched_groups(silver_b: DataFrame) -> DataFrame:
+    """Silver rows per batch and gold group, as ``n``; ``hour_end`` says which hour."""
+    return silver_b.groupBy("batch_id", *GROUP_COLUMNS, hour_bucket("pickup_time").end.alias("hour_end")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def state_sizes(silver_b: DataFrame, batches: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Groups that the gold aggregation holds after each batch, without and with a watermark.
+
+    A watermark never falls, so a group enters the state with its first counted
+    row and leaves it for good at the first batch whose watermark reaches the end
+    of its hour. Running sums over these two events give the groups held.
+    """
+    marks = latest_before(silver_b, batches)
+    touched = _touched_groups(silver_b).persist()
+    after = F.expr(f"INTERVAL {delay}")
+    groups = touched.join(_beside_rows(marks), "batch_id").groupBy(*GROUP_COLUMNS, "hour_end").agg(
+        F.min("batch_id").alias("first"),
+        F.min(F.when(_counts(F.col("hour_end"), after), F.col("batch_id"))).alias("first_counted"))
+    # one row per hour of the pickup range, so one task can order them
+    reached = marks.where("seen_max IS NOT NULL").groupBy(F.date_trunc("hour", F.col("seen_max") - after).alias("hour_end")).agg(
+        F.min("batch_id").alias("batch_id"))
+    hours = reached.unionByName(touched.select("hour_end", F.lit(None).cast("long").alias("batch_id")).distinct())
+    released = hours.groupBy("hour_end").agg(F.min("batch_id").alias("batch_id")).select(
+        "hour_end", F.min("batch_id").over(Window.orderBy(F.desc("hour_end"))).alias("released"))
+
+    def event(batch: Column, held: int, watched: int) -> Column:
+        return F.struct(batch.alias("batch_id"), F.lit(held).alias("held_groups"), F.lit(watched).alias("held_groups_watermark"))
+
+    counted = F.col("first_counted").isNotNull()
+    events = groups.join(released, "hour_end").select(F.inline(F.array(
+        event(F.col("first"), 1, 0), event(F.col("first_counted"), 0, 1), event(F.when(counted, F.col("released")), 0, -1))))
+    per_batch = events.where("batch_id IS NOT NULL").groupBy("batch_id").agg(
+        F.sum("held_groups").alias("held_groups"), F.sum("held_groups_watermark").alias("held_groups_watermark"))
+    sizes = (batches.select("batch_id").join(touched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("touched_groups")), "batch_id", "left")
+             .join(per_batch, "batch_id", "left").fillna(0))
+    return running_sums(sizes, "batch_id", ["held_groups", "held_groups_watermark"])
+
+
+def watermark_loss(silver_b: DataFrame, delays: tuple[int, ...] = DEFAULT_LOSS_DELAYS) -> DataFrame:
+    """Per watermark delay in hours: silver rows counted and dropped, and the groups this harms.
+
+    All delays are tried in one pass over the row counts per batch and group.
+    """
+    rows = _touched_groups(silver_b).join(_beside_rows(latest_before(silver_b)), "batch_id", "left")
+    sums = []
+    for hours in delays:
+        counted = _counts(F.col("hour_end"), F.expr(f"INTERVAL {int(hours)} HOURS"))
+        sums += [F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(f"kept_{hours}"),
+                 F.sum(F.when(counted, 0).otherwise(F.col("n"))).alias(f"lost_{hours}")]
+    groups = rows.groupBy(*GROUP_COLUMNS, "hour_end").agg(*sums)
+    report = []
+    for hours in delays:
+        kept, lost = F.col(f"kept_{hours}"), F.col(f"lost_{hours}")
+        report.append(F.struct(
+            F.lit(int(hours)).alias("delay_hours"),
+            F.coalesce(F.sum(kept), F.lit(0)).alias("counted_rows"),
+            F.coalesce(F.sum(lost), F.lit(0)).alias("dropped_rows"),
+            F.count_if((kept > 0) & (lost > 0)).alias("short_groups"),
+            F.count_if((kept == 0) & (lost > 0)).alias("missing_groups")))
+    return groups.agg(F.array(*report).alias("report")).select(F.inline("report"))

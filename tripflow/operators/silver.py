@@ -95,6 +95,26 @@ def to_silver(bronze: DataFrame, zones: DataFrame, lo: str = DEFAULT_LO, hi: str
     return joined.withColumns(derived).select(*SILVER_COLUMNS, *keep)
 
 
+def distinct_trips(bronze: DataFrame, zones: DataFrame, lo: str = DEFAULT_LO, hi: str = DEFAULT_HI,
+                   broadcast: bool | None = None) -> DataFrame:
+    """Trips of the pickup range with known zones, each once for every name of its pickup zone.
+
+    Rows that are equal in every column but ``id`` are one trip, however often
+    and by whichever feed it was delivered. Returns the bronze columns without
+    ``id``, the times, minutes and the pickup zone. What silver would drop goes
+    before the shuffle that finds the repeats.
+    """
+    if broadcast is None:
+        broadcast = small_enough_to_broadcast(zones)
+    known = zones.select(F.col("LocationID").alias("DOLocationID")).distinct()
+    wanted = bronze.where(in_pickup_range(parse_timestamp("pep_pickup_datetime"), lo, hi)).join(
+        F.broadcast(known) if broadcast else known, "DOLocationID", "left_semi")
+    once = with_trip_times(wanted.drop("id").distinct())
+    names = zones.select("LocationID", "Borough", "Zone").distinct()
+    return attach_zone(once, names, "pickup", "PULocationID", broadcast).withColumn(
+        "trip_minutes", trip_minutes("pickup_time", "dropoff_time"))
+
+
 def silver_rejects(bronze: DataFrame, zones: DataFrame, lo: str = DEFAULT_LO,
                    hi: str = DEFAULT_HI, broadcast: bool | None = None) -> DataFrame:
     """Bronze rows that give no silver row, with the first reason that removes them.

@@ -449,7 +449,7 @@ def literal_merge_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.literal_merge(_running(spark, tables_dir))
 
 
-def _stored_changes(spark: SparkSession, tables_dir: str) -> GoldTable:
+def stored_changes(spark: SparkSession, tables_dir: str) -> GoldTable:
     """A gold table, still empty, that holds the change feed of the dropped files."""
     root = new_work_dir(spark, "changes")
     gold = GoldTable(spark, f"{root}/gold", f"{root}/changes").create()
@@ -459,7 +459,7 @@ def _stored_changes(spark: SparkSession, tables_dir: str) -> GoldTable:
 
 def gold_change_feed_job(spark: SparkSession, tables_dir: str, start_version: int = 0) -> DataFrame:
     """The change feed stored version by version, read back from ``start_version`` on."""
-    return _stored_changes(spark, tables_dir).read_changes(start_version)
+    return stored_changes(spark, tables_dir).read_changes(start_version)
 
 
 def change_feed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,7 +468,7 @@ def change_feed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_from_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rebuilt from the stored change feed alone."""
-    gold = _stored_changes(spark, tables_dir)
+    gold = stored_changes(spark, tables_dir)
     gold.rebuild_from_changes()
     return gold.read()
 
@@ -506,7 +506,7 @@ def compact_gold_job(spark: SparkSession, tables_dir: str, target_rows_per_file:
 
 # ------------------------------------------------------------------ SQL statements of the replay
 # Silver of the dropped files, with each file's arrival position as batch_id.
-_DROPS_SILVER_CTE = f"""
+DROPS_SILVER_CTE = f"""
 WITH z AS (SELECT TRY_CAST(trim(LocationID) AS INTEGER) AS id, Borough, Zone FROM zone_lookup),
 files AS (
   SELECT file_time, file_name, row_number() OVER (ORDER BY file_time, file_name) AS batch_id
@@ -539,12 +539,12 @@ running AS (
 
 _GOLD_LIST = ", ".join(GOLD_COLUMNS)
 
-RUNNING_TOTALS_SQL = _DROPS_SILVER_CTE + f"SELECT CAST(batch_id AS BIGINT) AS batch_id, {_GOLD_LIST} FROM running"
+RUNNING_TOTALS_SQL = DROPS_SILVER_CTE + f"SELECT CAST(batch_id AS BIGINT) AS batch_id, {_GOLD_LIST} FROM running"
 
-LITERAL_MERGE_GOLD_SQL = _DROPS_SILVER_CTE + f"SELECT {_GOLD_LIST} FROM running"
+LITERAL_MERGE_GOLD_SQL = DROPS_SILVER_CTE + f"SELECT {_GOLD_LIST} FROM running"
 
 # Final gold of the file feed alone: the last emission of every group.
-DROPS_GOLD_SQL = _DROPS_SILVER_CTE + f"""
+DROPS_GOLD_SQL = DROPS_SILVER_CTE + f"""
 SELECT {_GOLD_LIST} FROM running
 QUALIFY row_number() OVER (PARTITION BY color, pickup_start_time, pickup_borough, pickup_zone
                            ORDER BY batch_id DESC) = 1
@@ -552,7 +552,7 @@ QUALIFY row_number() OVER (PARTITION BY color, pickup_start_time, pickup_borough
 MICRO_BATCH_UPSERT_SQL = DROPS_GOLD_SQL
 GOLD_FROM_CHANGES_SQL = DROPS_GOLD_SQL
 
-GOLD_CHANGE_FEED_SQL = _DROPS_SILVER_CTE + f""",
+GOLD_CHANGE_FEED_SQL = DROPS_SILVER_CTE + f""",
 prev AS (
   SELECT *, lag(total_passengers) OVER g AS pp, lag(total_distance) OVER g AS pd,
          lag(total_minutes) OVER g AS pm, lag(total_amount) OVER g AS pa
@@ -575,7 +575,7 @@ SELECT _commit_version,
 FROM ({GOLD_CHANGE_FEED_SQL}) GROUP BY _commit_version
 """
 
-GOLD_WITH_WATERMARK_SQL = _DROPS_SILVER_CTE + f""",
+GOLD_WITH_WATERMARK_SQL = DROPS_SILVER_CTE + f""",
 marks AS (
   SELECT batch_id, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                    - INTERVAL 1 DAY AS wm
