@@ -33,6 +33,8 @@ TABLE_NAMES = {"zones": "zones_bronze", "bronze": "tripdata_bronze", "silver": "
 class Layout:
     spark: SparkSession
     root: str
+    #: Feeds that bronze holds, each in a sink of its own.
+    feeds: tuple[str, ...] = FEEDS
 
     def _layer_root(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
@@ -68,7 +70,7 @@ class Layout:
 
     def prepare(self) -> "Layout":
         """Create every feed folder up front: a stream's sources are fixed at its start."""
-        for feed in FEEDS:
+        for feed in self.feeds:
             fs.mkdirs(self.spark, self.bronze_feed(feed))
         fs.mkdirs(self.spark, self.table("silver"))
         self.gold()
@@ -78,8 +80,8 @@ class Layout:
     def read_zones(self) -> DataFrame:
         return self.spark.read.schema(ZONES).parquet(self.table("zones"))
 
-    def read_bronze(self, feeds=FEEDS) -> DataFrame:
-        parts = [self.spark.read.schema(BRONZE).parquet(self.bronze_feed(f)) for f in feeds]
+    def read_bronze(self, feeds=None) -> DataFrame:
+        parts = [self.spark.read.schema(BRONZE).parquet(self.bronze_feed(f)) for f in feeds or self.feeds]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -97,7 +99,7 @@ class Layout:
         """
         folder = f"{self.root.rstrip('/')}/catalog"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
-        feeds = {f"{TABLE_NAMES['bronze']}_{f}": (BRONZE, self.bronze_feed(f)) for f in FEEDS}
+        feeds = {f"{TABLE_NAMES['bronze']}_{f}": (BRONZE, self.bronze_feed(f)) for f in self.feeds}
         stored = {TABLE_NAMES["zones"]: (ZONES, self.table("zones")), **feeds,
                   TABLE_NAMES["silver"]: (SILVER, self.table("silver")),
                   TABLE_NAMES["gold"]: (GOLD, self.gold().data_path())}

@@ -9,10 +9,8 @@ from tripflow.schemas import BRONZE
 
 DEFAULT_COLOR = "yellow"
 
-# Bronze columns that no trip feed supplies; they are left empty.
-_MISSING_IN_FEEDS = {"ehail_fee", "trip_type"}
-_RENAMED = {"pep_pickup_datetime": "tpep_pickup_datetime",
-            "pep_dropoff_datetime": "tpep_dropoff_datetime"}
+# Bronze columns that only some feeds supply; others leave them empty.
+_OPTIONAL = {"ehail_fee", "trip_type"}
 
 
 def random_id() -> Column:
@@ -29,19 +27,22 @@ def align_to_bronze(raw: DataFrame, color: str = DEFAULT_COLOR, id_col: Column |
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape raw trip rows into the 22 bronze columns, in bronze order.
 
-    ``id`` is a random UUID unless ``id_col`` is given, ``color`` tags the
-    feed, the two time strings are renamed to ``pep_*``, the other 16 fields
-    keep their values and ``ehail_fee`` and ``trip_type`` are null. Columns
+    ``id`` is a random UUID unless ``id_col`` is given and ``color`` tags the
+    feed. The two time strings are renamed to ``pep_*`` from the feed's own
+    ``tpep_*`` or ``lpep_*``; other fields keep their names and values.
+    ``ehail_fee`` and ``trip_type`` are null where the feed lacks them. Columns
     bind by name. ``keep`` names extra columns to carry after the 22.
     """
+    times = "lpep" if "lpep_pickup_datetime" in raw.columns else "tpep"
     cols = []
     for f in BRONZE.fields:
         if f.name == "id":
             cols.append((id_col if id_col is not None else random_id()).alias("id"))
         elif f.name == "color":
             cols.append(F.lit(color).cast("string").alias("color"))
-        elif f.name in _MISSING_IN_FEEDS:
+        elif f.name in _OPTIONAL - set(raw.columns):
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         else:
-            cols.append(F.col(_RENAMED.get(f.name, f.name)).cast(f.dataType).alias(f.name))
+            source = times + f.name.removeprefix("pep") if f.name.startswith("pep_") else f.name
+            cols.append(F.col(source).cast(f.dataType).alias(f.name))
     return raw.select(*cols, *[F.col(k) for k in keep])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.layout import Layout
+from tripflow.layout import FEEDS, Layout
 from tripflow.operators import messages
 from tripflow.plans.jobs import history_rows, table
 from tripflow.session import new_work_dir
@@ -24,9 +24,9 @@ DEFAULT_STAGED_FILES = 1000
 STAGED_PATTERN = "*/*.json"
 
 
-def layout_with_zones(spark: SparkSession, tables_dir: str, name: str) -> Layout:
+def layout_with_zones(spark: SparkSession, tables_dir: str, name: str, feeds: tuple[str, ...] = FEEDS) -> Layout:
     """A fresh chain whose zone table is loaded from the zone lookup."""
-    layout = Layout(spark, new_work_dir(spark, name))
+    layout = Layout(spark, new_work_dir(spark, name), feeds)
     load_zones(spark, table(spark, tables_dir, "zone_lookup"), layout.table("zones"))
     return layout.prepare()
 

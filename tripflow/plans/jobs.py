@@ -589,13 +589,15 @@ SELECT color, hs AS pickup_start_time, hs + INTERVAL 1 HOUR AS pickup_end_time,
 FROM counted GROUP BY ALL
 """
 
-# Final gold of the 2016-2019 history run through the file feed.
-HISTORY_TO_GOLD_SQL = f"""
+
+def _history_gold_sql(files: str) -> str:
+    """Gold of the history files for which the condition ``files`` holds."""
+    return f"""
 WITH z AS (SELECT TRY_CAST(trim(LocationID) AS INTEGER) AS id, Borough, Zone FROM zone_lookup),
 h AS (SELECT *, TRY_CAST(trim(tpep_pickup_datetime) AS TIMESTAMP) AS pt,
              TRY_CAST(trim(tpep_dropoff_datetime) AS TIMESTAMP) AS dt
       FROM trip_history
-      WHERE TRY_CAST(regexp_extract(source_file, 'yellow_(\\d{{4}})-\\d{{2}}', 1) AS INTEGER) BETWEEN 2016 AND 2019),
+      WHERE {files}),
 s AS (SELECT 'yellow' AS color, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, date_trunc('hour', h.pt) AS hs,
              h.passenger_count, h.trip_distance,
              round((floor(epoch(h.dt)) - floor(epoch(h.pt))) / 60.0) + 0.0 AS trip_minutes, h.total_amount
@@ -607,6 +609,13 @@ SELECT color, hs AS pickup_start_time, hs + INTERVAL 1 HOUR AS pickup_end_time,
 FROM s GROUP BY ALL
 """
 
+
+ALL_HISTORY_GOLD_SQL = _history_gold_sql("true")
+
+# Final gold of the 2016-2019 history run through the file feed.
+HISTORY_TO_GOLD_SQL = _history_gold_sql(
+    "TRY_CAST(regexp_extract(source_file, 'yellow_(\\d{4})-\\d{2}', 1) AS INTEGER) BETWEEN 2016 AND 2019")
+
 # History gold with the file feed's gold upserted on the five keys, null-safe.
 KEYED_UPSERT_SQL = f"""
 WITH target AS ({HISTORY_TO_GOLD_SQL}), source AS ({DROPS_GOLD_SQL})

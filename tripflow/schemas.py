@@ -39,6 +39,10 @@ def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
 
 RAW_TRIP = _struct(RAW_TRIP_FIELDS)
 
+# A green trip: other names for the two times, and two more fields.
+GREEN_TRIP = _struct([(name.replace("tpep_", "lpep_"), kind) for name, kind in RAW_TRIP_FIELDS]
+                     + [("ehail_fee", T.DoubleType()), ("trip_type", T.IntegerType())])
+
 # The key record of a trip message: the pickup time string alone.
 MESSAGE_KEY = _struct([("tpep_pickup_datetime", T.StringType())])
 

@@ -16,26 +16,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripflow import fs
 from tripflow.functions.times import DEFAULT_HI, DEFAULT_LO
-from tripflow.layout import FEEDS, Layout
+from tripflow.layout import Layout
 from tripflow.operators.bronze import DEFAULT_COLOR, align_to_bronze
 from tripflow.operators.gold import DEFAULT_WINDOW, hourly_zone_totals
 from tripflow.operators.messages import decode_trip_values
 from tripflow.operators.silver import to_silver
-from tripflow.schemas import BRONZE, GOLD_CHANGES, SILVER
+from tripflow.schemas import BRONZE, GOLD_CHANGES, RAW_TRIP, SILVER
 from tripflow.sinks.gold_table import GoldTable
 from tripflow.sources.drops import DEFAULT_MAX_FILES, MAX_FILE_AGE, read_drop_stream
 from tripflow.sources.tables import read_table_stream
 from tripflow.sources.topic import DEFAULT_MAX_OFFSETS, DEFAULT_TOPIC, read_topic_stream
+from tripflow.streaming.reads import observed
 
 DEFAULT_INTERVAL = "1 second"
 
 
-def files_per_batch(spark: SparkSession, max_files: int | None = None) -> int:
-    """Files a stream over a stored layer takes per batch: twice the cores by default, 0 for no cap."""
-    return 2 * spark.sparkContext.defaultParallelism if max_files is None else max_files
+def files_per_batch(spark: SparkSession, max_files: int | None, per_core: int) -> int:
+    """Files a stream over a stored layer takes per batch: ``per_core`` by default, 0 for no cap."""
+    return per_core * spark.sparkContext.defaultParallelism if max_files is None else max_files
+
+
+def silver_cap(spark: SparkSession, max_files: int | None = None) -> int:
+    """Bronze files in a batch of the silver stream, all feeds together."""
+    return files_per_batch(spark, max_files, 2)
+
+
+def gold_cap(spark: SparkSession, max_files: int | None = None) -> int:
+    """Silver files in a batch of the gold stream."""
+    return files_per_batch(spark, max_files, 1)
 
 
 def _with_trigger(writer, trigger: str | None, available_now: bool):
@@ -47,19 +59,24 @@ def _with_trigger(writer, trigger: str | None, available_now: bool):
 
 
 def file_ingest_frame(spark: SparkSession, drop_path: str, color: str = DEFAULT_COLOR,
-                      max_files: int | None = DEFAULT_MAX_FILES, pattern: str = "*.json") -> DataFrame:
-    return align_to_bronze(read_drop_stream(spark, drop_path, max_files=max_files, pattern=pattern), color)
+                      max_files: int | None = DEFAULT_MAX_FILES, pattern: str = "*.json",
+                      schema: StructType = RAW_TRIP) -> DataFrame:
+    trips = read_drop_stream(spark, drop_path, max_files=max_files, pattern=pattern, schema=schema)
+    return align_to_bronze(observed(trips, "drops"), color)
 
 
 def start_file_ingest(layout: Layout, drop_path: str, *, color: str = DEFAULT_COLOR,
                       max_files: int | None = DEFAULT_MAX_FILES, trigger: str | None = DEFAULT_INTERVAL,
                       available_now: bool = False, name: str = "ingest_files",
-                      pattern: str = "*.json") -> StreamingQuery:
-    """Stream dropped JSON files (``pattern`` under ``drop_path``) into bronze's file feed."""
-    frame = file_ingest_frame(layout.spark, drop_path, color, max_files, pattern)
+                      pattern: str = "*.json", schema: StructType = RAW_TRIP, feed: str = "files") -> StreamingQuery:
+    """Stream dropped JSON files (``pattern`` under ``drop_path``) into a feed of bronze.
+
+    Each feed needs its own stream ``name``, under which its progress is kept.
+    """
+    frame = file_ingest_frame(layout.spark, drop_path, color, max_files, pattern, schema)
     writer = (frame.writeStream.queryName(layout.query_name(name)).format("parquet").outputMode("append")
               .option("checkpointLocation", layout.checkpoint("bronze", name)))
-    return _with_trigger(writer, trigger, available_now).start(layout.bronze_feed("files"))
+    return _with_trigger(writer, trigger, available_now).start(layout.bronze_feed(feed))
 
 
 def message_ingest_frame(spark: SparkSession, *, topic: str = DEFAULT_TOPIC, color: str = DEFAULT_COLOR,
@@ -68,6 +85,8 @@ def message_ingest_frame(spark: SparkSession, *, topic: str = DEFAULT_TOPIC, col
                          options: dict | None = None) -> DataFrame:
     records = read_topic_stream(spark, topic, bootstrap_servers=bootstrap_servers, log_path=log_path,
                                 max_offsets=max_offsets, max_files=max_files, options=options)
+    if log_path:
+        records = observed(records, "records")
     return align_to_bronze(decode_trip_values(records), color)
 
 
@@ -85,14 +104,14 @@ def start_message_ingest(layout: Layout, *, topic: str = DEFAULT_TOPIC, color: s
     return _with_trigger(writer, trigger, available_now).start(layout.bronze_feed("messages"))
 
 
-def bronze_stream(layout: Layout, max_files: int | None = None, feeds=FEEDS) -> DataFrame:
+def bronze_stream(layout: Layout, max_files: int | None = None) -> DataFrame:
     """Bronze read as a stream from its first file: the union of its feed sinks.
 
     The feeds share the cap of ``max_files`` a batch; each may read one at least.
     """
-    cap = files_per_batch(layout.spark, max_files)
-    each = cap and max(1, cap // len(feeds))
-    parts = [read_table_stream(layout.spark, layout.bronze_feed(f), BRONZE, each) for f in feeds]
+    cap = silver_cap(layout.spark, max_files)
+    each = cap and max(1, cap // len(layout.feeds))
+    parts = [observed(read_table_stream(layout.spark, layout.bronze_feed(f), BRONZE, each), f) for f in layout.feeds]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -115,7 +134,7 @@ def start_silver(layout: Layout, *, max_files: int | None = None, lo: str = DEFA
 
 
 def silver_stream(layout: Layout, max_files: int | None = None) -> DataFrame:
-    return read_table_stream(layout.spark, layout.table("silver"), SILVER, files_per_batch(layout.spark, max_files))
+    return observed(read_table_stream(layout.spark, layout.table("silver"), SILVER, gold_cap(layout.spark, max_files)), "silver")
 
 
 def gold_frame(layout: Layout, *, max_files: int | None = None, window: str = DEFAULT_WINDOW,

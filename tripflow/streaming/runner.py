@@ -12,10 +12,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.layout import Layout
 from tripflow.streaming import jobs
+from tripflow.streaming.reads import ReadLog
 
 
 def wait(queries: list[StreamingQuery], timeout: float | None = None) -> None:
@@ -41,6 +43,7 @@ def wait(queries: list[StreamingQuery], timeout: float | None = None) -> None:
 def catch_up_ingest(layout: Layout, *, drop_path: str | None = None, topic_log: str | None = None,
                     topic: str = jobs.DEFAULT_TOPIC, color: str = jobs.DEFAULT_COLOR,
                     max_files: int | None = jobs.DEFAULT_MAX_FILES, topic_max_files: int | None = None,
+                    max_records: int | None = jobs.DEFAULT_MAX_OFFSETS,
                     pattern: str = "*.json", timeout: float | None = None) -> None:
     """Run the feeds that are given, at once, until each has taken all its input."""
     layout.prepare()
@@ -50,7 +53,7 @@ def catch_up_ingest(layout: Layout, *, drop_path: str | None = None, topic_log:
                                               available_now=True, pattern=pattern))
     if topic_log:
         queries.append(jobs.start_message_ingest(layout, topic=topic, color=color, log_path=topic_log,
-                                                 max_files=topic_max_files, available_now=True))
+                                                 max_offsets=max_records, max_files=topic_max_files, available_now=True))
     wait(queries, timeout)
 
 
@@ -77,6 +80,30 @@ def catch_up(layout: Layout, *, drop_path: str | None = None, topic_log: str | N
                     timeout=timeout)
 
 
+def capped_load(layout: Layout, *, drop_path: str, topic_log: str, max_files: int = jobs.DEFAULT_MAX_FILES,
+                max_records: int = jobs.DEFAULT_MAX_OFFSETS, silver_max_files: int | None = None,
+                gold_max_files: int | None = None) -> DataFrame:
+    """Load a backlog through all four streams in capped batches and report their reads.
+
+    Returns per stream its cap, the rows it took from its source, the batches
+    that read input, and the most files in one batch; for ``messages`` the cap
+    and the largest batch count records. A load that was stopped goes on where it
+    was, and the report then covers the rest.
+    """
+    spark = layout.spark
+    caps = {"files": max_files, "messages": max_records,
+            "silver": jobs.silver_cap(spark, silver_max_files), "gold": jobs.gold_cap(spark, gold_max_files)}
+    with ReadLog(spark) as log:
+        catch_up_ingest(layout, drop_path=drop_path, topic_log=topic_log, max_files=max_files, max_records=max_records)
+        catch_up_refine(layout, silver_max_files=caps["silver"], gold_max_files=caps["gold"])
+    names = {"files": "ingest_files", "messages": "ingest_messages", "silver": "etl_silver", "gold": "etl_gold"}
+    rows = []
+    for stream, cap in caps.items():
+        read = log.totals[layout.query_name(names[stream])]
+        rows.append((stream, cap, read["rows"], read["batches"], read["most_rows" if stream == "messages" else "most_files"]))
+    return spark.createDataFrame(rows, "stream string, cap long, rows_read long, batches long, largest_batch long")
+
+
 def run_continuous(layout: Layout, *, drop_path: str | None = None, topic_log: str | None = None,
                    topic: str = jobs.DEFAULT_TOPIC, interval: str = jobs.DEFAULT_INTERVAL,
                    max_files: int | None = jobs.DEFAULT_MAX_FILES,
