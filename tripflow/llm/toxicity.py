@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tripflow.llm import frames
+from tripflow.llm.shingles import document_words, mix, shingle_set
 
 WINDOW_WORDS = 8
 ORDINARY_BYTES = 200_000
 #: Documents that score at least this count as toxic.
 THRESHOLD = 0.7
-_STEM = 5
+#: Bytes of the word beginnings that are counted; a shorter word counts whole.
+_STEMS = (5, 8, 12)
 #: Opens every window and ends both dictionaries. zstandard stores a text as it is
 #: if compression gains only a few bytes; with this, each byte saved shows.
 _LEAD = b" <<< window of a text >>>"
@@ -74,7 +76,30 @@ def features(savings: np.ndarray) -> np.ndarray:
 
 
 def _stems(text: str) -> set[bytes]:
-    return {w.lstrip(_MARKS)[:_STEM] for w in text.lower().encode("utf-8", "replace").split()}
+    words = {x.strip(_MARKS) for x in text.lower().encode("utf-8", "replace").split()}
+    return {w[:n] for w in words for n in _STEMS}
+
+
+def _marked_stem(word: bytes, marked: set[bytes]) -> bytes | None:
+    """The shortest marked beginning of a word."""
+    return next((word[:n] for n in _STEMS if word[:n] in marked), None)
+
+
+def without_copies(texts: list[str]) -> list[str]:
+    """The texts without near-copies of earlier ones, whose words would look common.
+
+    A text goes if one of four minhashes of its three-word shingles was seen before.
+    """
+    seeds = np.array([3, 5, 7, 11], np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    seen: set[tuple[int, int]] = set()
+    kept = []
+    for i, words, _, _ in document_words(pa.array(texts, pa.string())):
+        if len(words):
+            keys = set(enumerate(mix(shingle_set(words, 3)[None] ^ seeds).min(axis=1).tolist()))
+            if seen.isdisjoint(keys):
+                kept.append(texts[i])
+            seen |= keys
+    return kept
 
 
 def toxic_passages(toxic: list[str], ordinary: list[str], ratio: float = 30, evidence: float = 14) -> list[bytes]:
@@ -84,6 +109,9 @@ def toxic_passages(toxic: list[str], ordinary: list[str], ratio: float = 30, evi
     counts better than one rate does. Each beginning is as long as most of the
     words with it agree, so that endings which ordinary words share stay out.
     """
+    toxic, ordinary = without_copies(toxic), without_copies(ordinary)
+    if not toxic or not ordinary:
+        return []
     seen = [Counter(s for t in texts for s in _stems(t)) for texts in (toxic, ordinary)]
     share = len(toxic) / (len(toxic) + len(ordinary))
     marked = set()
@@ -92,10 +120,11 @@ def toxic_passages(toxic: list[str], ordinary: list[str], ratio: float = 30, evi
         gain = n * math.log(n / (n + other) / share) + (other and other * math.log(other / (n + other) / (1 - share)))
         if len(stem) >= 3 and gain >= evidence and (n + 0.5) / (len(toxic) + 1) > ratio * (other + 0.5) / (len(ordinary) + 1):
             marked.add(stem)
-    words = Counter(w for t in toxic for x in t.lower().encode("utf-8", "replace").split() if (w := x.strip(_MARKS))[:_STEM] in marked)
+    words = Counter(w for t in toxic for x in t.lower().encode("utf-8", "replace").split() if _marked_stem(w := x.strip(_MARKS), marked))
+    marked = {_marked_stem(w, marked) for w in words}
     common = Counter()
     for w, n in words.items():
-        for end in range(min(_STEM, len(w)), len(w) + 1):
+        for end in range(len(_marked_stem(w, marked)), len(w) + 1):
             common[w[:end]] += n
     found = []
     for stem in sorted(marked):
@@ -124,6 +153,21 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int =
     return w
 
 
+def best_cut(values: np.ndarray, y: np.ndarray, false_alarm: float = 30) -> float:
+    """Where to part the two kinds: the middle of the gap with the least loss.
+
+    A share of ordinary texts above it costs ``false_alarm`` times as much as the
+    same share of toxic texts below it.
+    """
+    order = np.argsort(values)
+    v, toxic = values[order], y[order] == 1
+    missed = np.concatenate([[0], np.cumsum(toxic)]) / max(toxic.sum(), 1)
+    alarms = 1 - np.concatenate([[0], np.cumsum(~toxic)]) / max((~toxic).sum(), 1)
+    edges = np.concatenate([[v[0] - 1], (v[1:] + v[:-1]) / 2, [v[-1] + 1]])
+    apart = np.concatenate([[True], v[1:] > v[:-1], [True]])
+    return float(edges[np.argmin(np.where(apart, missed + false_alarm * alarms, np.inf))])
+
+
 def train(ordinary: list[str], toxic: list[str]) -> ToxicityModel:
     """Dictionaries from two thirds of the texts, the curve from the rest.
 
@@ -142,8 +186,7 @@ def train(ordinary: list[str], toxic: list[str]) -> ToxicityModel:
     x = np.array([features(savings(t)) for t in (*test_o, *test_t)])
     y = np.repeat([0.0, 1.0], [len(test_o), len(test_t)])
     weights = logistic_fit(x, y)
-    # calibrated so that at most one ordinary text in a hundred reaches the threshold
-    weights[0] -= max(0.0, float(np.quantile(x[y == 0] @ weights, 0.99)) - math.log(THRESHOLD / (1 - THRESHOLD)))
+    weights[0] += math.log(THRESHOLD / (1 - THRESHOLD)) - best_cut(x @ weights, y)
     return ToxicityModel(plain, marked, tuple(weights))
 
 
