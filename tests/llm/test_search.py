@@ -38,6 +38,17 @@ def test_leaks_are_found_and_others_left(spark, odd_docs, no_docs):
     assert contaminated(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_common_leaks_with_one_shared_run_are_found(spark):
+    item = prose(600, 15).split()
+    # made-up edits that leave one run of four words
+    edited = [w if i not in (3, 8, 12) else "other" for i, w in enumerate(item)]
+    assert [i for i in range(12) if edited[i:i + 4] == item[i:i + 4]] == [4]
+    docs = [(k, f"{prose(k, 100)} {' '.join(edited)} {prose(1000 + k, 100)}") for k in range(150)] + [(1000 + k, " ".join(edited)) for k in range(150)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    got = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id for r in got} == {d for d, _ in docs} and {r.similarity for r in got} == {10.5 / 15}
+
+
 def test_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(3000, 24)).astype(np.float32)

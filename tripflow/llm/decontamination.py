@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, also edited or paraphrased.
 
 Runs of ``SEED_WORDS`` words that documents share with a test item are seeds.
-Around them a passage is cut from the document, and joined to the items that
-have one of its seeds, if the seed is rare among documents or several agree.
-Smith-Waterman alignment of the words then scores passage against item.
+Around them a passage is cut from the document, and joined to all items that
+have one of its seeds. Smith-Waterman alignment of the words then scores passage
+against item. Passages of the same words are aligned once, however many
+documents hold them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _passages(wanted: bytes):
         for batch in batches:
             for part in frames.slices_by_bytes(batch, "text", 32 << 20):
                 raw, offsets = utf8_buffer(part.column("text"))
-                rows, firsts, texts, seeds = [], [], [], []
+                rows, firsts, texts, seeds, copies = [], [], [], [], []
                 for i, words, starts, ends in document_words(part.column("text")):
                     grams = gram_hashes(words, SEED_WORDS).view(np.int64)
                     hits = np.flatnonzero(frames.has_bit(wanted, grams & (frames.FILTER_BITS - 1))) if len(grams) else grams
@@ -52,9 +54,10 @@ def _passages(wanted: bytes):
                         firsts.append(int(a))
                         texts.append(raw[offsets[i] + starts[a]:offsets[i] + ends[b - 1]].tobytes().decode("utf-8", "replace"))
                         seeds.append(np.unique(grams[run_of]))
+                        copies.append(xxhash.xxh3_128_digest(words[a:b].tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(rows, pa.int64())), pa.array(firsts, pa.int64()), pa.array(texts, pa.string()), pa.array(seeds, pa.list_(pa.int64()))],
-                    names=["id", "first_word", "passage", "seeds"])
+                    [part.column("id").take(pa.array(rows, pa.int64())), pa.array(firsts, pa.int64()), pa.array(texts, pa.string()), pa.array(seeds, pa.list_(pa.int64())), pa.array(copies, pa.binary())],
+                    names=["id", "first_word", "passage", "seeds", "copy"])
     return run
 
 
@@ -90,17 +93,25 @@ def align(passage: list[str], item: list[str]) -> tuple[float, int, int]:
     return best
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for passage, item in zip(batch.column("passage").to_pylist(), batch.column("item_text").to_pylist()):
-            words = word_list(item)
-            score, start, end = align(word_list(passage), words)
-            found.append((score / max(len(words), 1), start, end))
-        similarity, start, end = zip(*found) if found else ((),) * 3
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("item"), batch.column("first_word"), pa.array(similarity, pa.float64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
-            names=["id", "item", "first_word", "similarity", "start", "end"])
+def _aligned(threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for k, (passage, item) in enumerate(zip(batch.column("passage").to_pylist(), batch.column("item_text").to_pylist())):
+                words, held = word_list(item), word_list(passage)
+                there = set(held)
+                # an alignment scores at most one for each word of the item that the passage has
+                if not words or sum(w in there for w in words) / len(words) < threshold:
+                    continue
+                score, start, end = align(held, words)
+                if score / len(words) >= threshold:
+                    found.append((k, score / len(words), start, end))
+            rows, similarity, start, end = zip(*found) if found else ((),) * 4
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("copy").take(rows), batch.column("item").take(rows), pa.array(similarity, pa.float64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
+                names=["copy", "item", "similarity", "start", "end"])
+    return run
 
 
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
@@ -120,15 +131,11 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, id_c
     wanted = frames.id_filter(seeds, "seed", hashed=True)
 
     source = docs.where(F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    passages = frames.cut_lineage(source.mapInArrow(_passages(wanted), f"id {id_type}, first_word long, passage string, seeds array<long>"))
-    hits = passages.select("id", "first_word", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    common = seeds.select("seed").distinct().join(passages.select(F.explode("seeds").alias("seed")), "seed").groupBy("seed").agg(F.count("*").alias("n"))
-    shared = (hits.join(common, "seed").groupBy("id", "first_word", "item")
-              .agg(F.count("*").alias("agreeing"), F.min("n").alias("rarest"))
-              .where("agreeing >= 2 OR rarest <= 100"))
-    scored = (shared.join(passages.select("id", "first_word", "passage"), ["id", "first_word"]).join(items, "item")
-              .select("id", "item", "first_word", "passage", "item_text")
-              .mapInArrow(_aligned, f"id {id_type}, item {item_type}, first_word long, similarity double, start long, end long"))
-    best = scored.where(F.col("similarity") >= threshold).groupBy("id", "item").agg(
+    passages = frames.cut_lineage(source.mapInArrow(_passages(wanted), f"id {id_type}, first_word long, passage string, seeds array<long>, copy binary"))
+    texts = frames.cut_lineage(passages.select("copy", "passage", "seeds").dropDuplicates(["copy"]))
+    pairs = texts.select("copy", F.explode("seeds").alias("seed")).join(seeds, "seed").select("copy", "item").distinct()
+    scored = (pairs.join(texts.select("copy", "passage"), "copy").join(items, "item").select("copy", "item", "passage", "item_text")
+              .mapInArrow(_aligned(threshold), f"copy binary, item {item_type}, similarity double, start long, end long"))
+    best = passages.select("id", "first_word", "copy").join(scored, "copy").groupBy("id", "item").agg(
         F.max(F.struct("similarity", (-(F.col("first_word") + F.col("start"))).alias("place"), (F.col("end") - F.col("start")).alias("n_words"))).alias("best"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.similarity", (-F.col("best.place")).alias("first_word"), "best.n_words")
