@@ -46,6 +46,16 @@ def test_main_text_of_an_unseen_layout(spark):
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == "" and len(got) == 5
 
 
+def test_a_head_ends_without_its_end_tag():
+    body = '<div class="article"><h1>High water</h1><p>First part of the text, with a few words more.<p>Second part of the text.</div>'
+    model = main_text.train()
+    whole = main_text.extract(f"<html><head><title>t</title></head><body>{body}</body></html>", model)
+    assert whole.startswith("High water") and whole.endswith("Second part of the text.")
+    for start in ("<html><head><title>t</title><meta charset=utf-8><body>", "<head><script>var a='<p>no</p>'</script><link href=x>", "<head><head><title>t</title></head><body>"):
+        assert main_text.extract(start + body, model) == whole
+    assert [parts for _, parts in main_text.parse("<head><title>t</title> <style>p {}</style>Plain text").blocks] == [["Plain text"]]
+
+
 def test_messages_are_linked_through_their_quotes(spark):
     # made-up messages; 7 quotes a message that is not there, 9 repeats the first one
     rows = [(1, "Shall we meet?"), (2, "Yes,\nat noon.\n> Shall  we\n> meet?"), (3, "Fine.\n> yes, at noon.\n>> Shall we meet?"), (4, "No.\n> Shall we meet?"),

@@ -28,6 +28,8 @@ from tripflow.llm.toxicity import logistic_fit
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Never shown as text of the page.
 _HIDDEN = frozenset("script style head title noscript template svg iframe object textarea select button".split())
+#: May stand in a head; anything else ends one that is still open.
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Part of the line they stand in.
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: What a new element of a kind ends if it is still open.
@@ -63,7 +65,13 @@ class Tree(HTMLParser):
         self.hidden = self.links = 0
         self.fresh = True
 
+    def _end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self._pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _HIDDEN and tag not in _VOID:
             self.hidden += 1
             self.open.append((tag, self.open[-1][1]))
@@ -112,6 +120,8 @@ class Tree(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.hidden:
             return
         own = self.open[-1][1]
