@@ -66,6 +66,16 @@ def test_messages_are_linked_through_their_quotes(spark):
     assert quote_levels("> > a\n>> b\nc") == ["c", "", "a\nb"]
 
 
+def test_threads_with_the_same_turns_stay_apart(spark):
+    # made-up messages: two threads share their second and third turn
+    def thread(first, turns):
+        return [(first + k, "\n".join(f"{'>' * d} {turns[k - d]}" if d else turns[k] for d in range(k + 1))) for k in range(len(turns))]
+    rows = thread(10, ["Where is the key?", "Thanks!", "You are welcome!", "Bye."]) + thread(20, ["When do we leave?", "Thanks!", "You are welcome!", "See you."])
+    rows += [(30, "Short quote.\n> You are welcome!\n>> Thanks!"), (31, "Last turn lost.\n> You are welcome!\n>> Thanks!\n>>> When do we leave?\n>>>> Hello.")]
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {10: (10, None), 11: (10, 10), 12: (10, 11), 13: (10, 12), 20: (20, None), 21: (20, 20), 22: (20, 21), 23: (20, 22), 30: (10, 12), 31: (20, 22)}
+
+
 def test_long_reply_chains(spark):
     rows = [(i, f"message {i}\n> message {i - 1}\n>> message {i - 2}") for i in range(1, 40)]
     got = conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()

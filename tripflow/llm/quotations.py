@@ -2,13 +2,14 @@
 
 Lines that begin with one or more ``>`` are quotes, as many levels deep. What a
 message says itself and what it quotes on each level are normalised and hashed.
-A message answers the one whose own words and first quotes are its first two
-levels of quotes; failing that, the one whose own words are its first level.
+A message answers the one whose own words and quotes are all its levels of
+quotes; failing that, the one that agrees with most of them, from the first on.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import frames
 
-_MARKS = re.compile(r"(?:[ \t]*>)+")
+_MARKS = re.compile(r"[ \t>]*>")
 
 
 def quote_levels(text: str | None) -> list[str]:
@@ -42,15 +43,40 @@ def passage_hash(text: str) -> int | None:
     return xxhash.xxh3_64_intdigest(plain.encode("utf-8", "replace")) - (1 << 63) if plain else None
 
 
+def level_chain(hashes: list[int | None]) -> list[int]:
+    """From the hash of each level, one of the first, of the first two and so on, and at last of all with their end.
+
+    Empty if the first level is.
+    """
+    hashes = hashes[:]
+    while hashes and hashes[-1] is None:
+        hashes.pop()
+    if not hashes or hashes[0] is None:
+        return []
+    chain = [0]
+    for h in hashes:
+        chain.append(xxhash.xxh3_64_intdigest(struct.pack("<qq", chain[-1], h or 0)) - (1 << 63))
+    chain.append(xxhash.xxh3_64_intdigest(struct.pack("<q", chain[-1])) - (1 << 63))
+    return chain[1:]
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own, hashes = [], []
-        for text in batch.column("text").to_pylist():
-            levels = quote_levels(text)
-            own.append(levels[0])
-            hashes.append([passage_hash(x) for x in (*levels, "", "")[:3]])
-        yield pa.RecordBatch.from_arrays([batch.column("message_id"), pa.array(own, pa.string()), *(pa.array([h[k] for h in hashes], pa.int64()) for k in range(3))],
-                                         names=["message_id", "text", "own", "first", "second"])
+        texts, own, quoted = [], [], []
+        known: dict[bytes, int | None] = {}  # the messages of a thread quote the same passages
+        for text in batch.column("text"):
+            levels = quote_levels(text.as_py())
+            texts.append(levels[0])
+            hashes = []
+            for level in levels:
+                key = xxhash.xxh3_128_digest(level.encode("utf-8", "replace"))
+                if key not in known:
+                    known[key] = passage_hash(level)
+                hashes.append(known[key])
+            own.append(level_chain(hashes))
+            quoted.append(level_chain(hashes[1:]))
+        yield pa.RecordBatch.from_arrays([batch.column("message_id"), pa.array(texts, pa.string()), *(pa.array(x, pa.list_(pa.int64())) for x in (own, quoted))],
+                                         names=["message_id", "text", "own", "quoted"])
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
@@ -66,17 +92,22 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     """
     frames.prepare(messages.sparkSession)
     source = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("message_id"), F.col(text_col).alias("text"))
-    said = frames.cut_lineage(source.mapInArrow(_parsed, "message_id long, text string, own long, first long, second long").dropDuplicates(["message_id"]))
-
-    # one row for each passage, however often it was sent
-    exact = said.where("own IS NOT NULL").groupBy(F.col("own").alias("q1"), F.coalesce("first", F.lit(0)).alias("q2")).agg(F.min("message_id").alias("exact"))
-    loose = exact.groupBy("q1").agg(F.min("exact").alias("loose"))
-    quoting = said.where("first IS NOT NULL").select("message_id", F.col("first").alias("q1"), F.coalesce("second", F.lit(0)).alias("q2"))
-    parents = (quoting.join(exact, ["q1", "q2"], "left").join(loose, "q1", "left")
-               .select("message_id", F.when(F.col("exact") < F.col("message_id"), F.col("exact"))
-                       .when(F.col("loose") < F.col("message_id"), F.col("loose")).alias("parent_id"))
-               .where("parent_id IS NOT NULL"))
-    parents = frames.cut_lineage(parents)
+    said = frames.cut_lineage(source.mapInArrow(_parsed, "message_id long, text string, own array<long>, quoted array<long>").dropDuplicates(["message_id"]))
+
+    # one row for each message with its quotes, however often it was sent
+    whole = F.lit(-1)
+    originals = said.where(F.size("own") > 0).groupBy(F.try_element_at("own", whole).alias("all")).agg(F.min("message_id").alias("original"))
+    quoting = said.where(F.size("quoted") > 0).select("message_id", "quoted", F.try_element_at("quoted", whole).alias("all"))
+    answers = quoting.join(originals, "all", "left").select("message_id", F.when(F.col("original") < F.col("message_id"), F.col("original")).alias("parent_id"), "quoted")
+    answers = frames.cut_lineage(answers.withColumn("quoted", F.when(F.col("parent_id").isNull(), F.col("quoted"))))
+
+    # the others look for the most levels that an earlier message shares
+    others = answers.where("parent_id IS NULL").select("message_id", "quoted")
+    alike = said.withColumn("first", F.get("own", F.lit(0))).join(others.select(F.get("quoted", F.lit(0)).alias("first")).distinct(), "first", "left_semi")
+    parts = alike.select("message_id", F.explode("own").alias("part")).groupBy("part").agg(F.min("message_id").alias("original"))
+    partly = (others.select("message_id", F.posexplode("quoted").alias("levels", "part")).join(parts, "part").where("original < message_id")
+              .groupBy("message_id").agg(F.max_by("original", "levels").alias("parent_id")))
+    parents = frames.cut_lineage(answers.where("parent_id IS NOT NULL").select("message_id", "parent_id").union(partly))
 
     # each round doubles how far a message sees; those that see a first message rest
     climbing = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).cast("long").alias("depth"))
