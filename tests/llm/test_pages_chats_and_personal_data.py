@@ -36,6 +36,12 @@ def test_personal_data_is_found_and_masked(spark, odd_docs, no_docs):
     assert personal_data.personal_data(no_docs).count() == 0
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # made-up addresses; the first is an email and holds an ip
+    docs = spark.createDataFrame([(1, "mail root@10.0.0.1 or ask 10.0.0.2 now")], "doc_id long, text string")
+    assert personal_data.redact(docs).first().text == "mail [email] or ask [ip] now"
+
+
 def test_main_text_of_an_unseen_layout(spark):
     page = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><div class="menu"><a href="/">Home</a><a href="/b">News</a></div>
       <div class="article"><h1>A &amp; B</h1><p>First   part,<br>with a break and a <a href="/x">link</a> in it.<p>Second part of the text.</div>

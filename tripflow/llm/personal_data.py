@@ -297,17 +297,22 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def redact(docs: DataFrame, text_col: str = "text", model: dict | None = None) -> DataFrame:
     """The same rows with every span in the text replaced by its kind, as in ``[email]``.
 
-    Null texts stay null.
+    Spans that overlap are replaced as one, by the kind of the longest. Null texts stay null.
     """
     frames.prepare(docs.sparkSession)
     model, names = model or train(), docs.columns
     at = names.index(text_col)
 
     def clean(text: str | None, spans) -> str | None:
-        end = len(text or "")
-        for kind, a, b in sorted(spans, key=lambda s: -s[1]):
-            if b <= end:  # spans of two kinds can overlap; the later one stands
-                text, end = f"{text[:a]}[{KINDS[kind]}]{text[b:]}", a
+        stretches: list[tuple[int, int, tuple[int, int]]] = []
+        for kind, start, end in sorted(spans, key=lambda s: s[1]):
+            longest = end - start, -kind
+            if stretches and start < stretches[-1][1]:
+                start, before, other = stretches.pop()
+                end, longest = max(end, before), max(longest, other)
+            stretches.append((start, end, longest))
+        for start, end, (_, kind) in reversed(stretches):
+            text = f"{text[:start]}[{KINDS[-kind]}]{text[end:]}"
         return text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
