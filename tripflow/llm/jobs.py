@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import quality, toxicity
 from tripflow.llm.decontamination import contaminated
+from tripflow.llm.exact_duplicates import exact_duplicates
+from tripflow.llm.filter_interactions import filter_interactions
 from tripflow.llm.frames import table
 from tripflow.llm.labelled import held_out, labelled_sample
 from tripflow.llm.main_text import main_text
@@ -14,6 +16,7 @@ from tripflow.llm.near_duplicates import near_duplicates
 from tripflow.llm.neighbours import nearest
 from tripflow.llm.packing import pack
 from tripflow.llm.personal_data import personal_data
+from tripflow.llm.phrases import collocations
 from tripflow.llm.tokens import token_counts
 
 
@@ -75,3 +78,18 @@ def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data(table(spark, tables_dir, "documents"))
+
+
+def filter_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_interactions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the same text, white space aside, and the one of each group that stays."""
+    return exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return collocations(table(spark, tables_dir, "documents"))
