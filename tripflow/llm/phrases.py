@@ -38,6 +38,8 @@ RANGE_BYTES = 64 << 20
 HELD_ARCS = 2_000_000
 #: Frequent phrases up to which a lookup broadcasts them, at about 60 bytes each.
 BROADCAST_ARCS = 1_000_000
+#: Parts in which the phrases of a language are ranked before its leaders meet.
+RANKED_PARTS = 200
 
 _AUTOMATON = "lang string, first int, last int, states binary, fanout binary, labels binary, weights binary, spelling array<string>"
 _ARCS = "lang string, words array<long>, n long, run long, spelling string"
@@ -257,9 +259,11 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     free = (scored.join(around, ["lang", "words"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < inside_share * F.col("a")))
             .select("lang", "words", "a", "cut.*"))
 
-    # ties at the end of the list stay until their words are spelled out
+    # ties at the end of the list stay until their words are spelled out; a language is ranked in parts first
     order = [F.desc("score"), F.desc("a")]
-    leading = free.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= top)
+    leading = free.withColumn("part", F.pmod(F.xxhash64("words"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        leading = leading.withColumn("place", F.rank().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("place") <= top)
     spelled = (leading.select("*", F.posexplode("words").alias("at", "word"))
                .join(words.select("lang", F.col("words")[0].alias("word"), "spelling"), ["lang", "word"])
                .groupBy("lang", "words", "a", "l", "r", "score").agg(F.array_sort(F.collect_list(F.struct("at", "spelling"))).alias("parts"))
