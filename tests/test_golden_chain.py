@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from golden import AFTER_BATCH_0, AFTER_BATCH_1, SILVER_MINUTES, as_map, bronze_df, write_drop_files, zones_df
@@ -107,10 +108,10 @@ def test_a_replay_restores_a_month_that_a_crash_emptied(spark, tmp_path):
     table.commit(whole.where(~first), 1)
     table.commit(whole.where(first), 2)
     # The crash: version 2 is stored, but its month has lost all its files.
-    month = os.path.join(table.data_path(), "pickup_month=2016-01")
+    month = next(p for p in table.data_paths() if "2016-01" in p)
     for name in os.listdir(month):
         os.remove(os.path.join(month, name))
-    spark.catalog.refreshByPath(table.data_path())
+    spark.catalog.refreshByPath(month)
     assert table.read().count() == 1
     assert not table.commit(whole.where(first), 2)
     assert as_map(table.read().collect()) == AFTER_BATCH_1
@@ -119,10 +120,27 @@ def test_a_replay_restores_a_month_that_a_crash_emptied(spark, tmp_path):
 def test_compaction_keeps_rows_in_fewer_files(spark, tmp_path):
     table = GoldTable(spark, f"{tmp_path}/gold", f"{tmp_path}/changes").create()
     table.commit(hourly_zone_totals(to_silver(bronze_df(spark), zones_df(spark))), 1, spread=8)
-    before = count_files(spark, table.data_path())
+    before = table.snapshot().files
     table.compact()
     assert as_map(table.read().collect()) == AFTER_BATCH_1
-    assert count_files(spark, table.data_path()) == 2 <= before
+    assert sum(count_files(spark, p) for p in table.data_paths()) == table.snapshot().files == 2 <= before
+
+
+@pytest.mark.parametrize("max_files", [1, 3, 8])
+def test_gold_compacts_itself_and_keeps_its_history(spark, tmp_path, max_files):
+    table = GoldTable(spark, f"{tmp_path}/gold", f"{tmp_path}/changes", max_files).create()
+    hours = spark.range(24 * 366 * 2).selectExpr(
+        "'yellow' AS color", "timestamp_seconds(1451606400 + id * 3600) AS pickup_start_time",
+        "timestamp_seconds(1451606400 + id * 3600 + 3600) AS pickup_end_time", "'N' AS pickup_borough", "'A' AS pickup_zone",
+        "id AS total_passengers", "1.0D AS total_distance", "1.0D AS total_minutes", "1.0D AS total_amount")
+    for version in range(1, 6):
+        table.commit(hours.where(F.col("total_passengers") % 5 < version), version, spread=4)
+        assert table.snapshot().files <= max_files
+    assert table.read().exceptAll(hours).count() == hours.exceptAll(table.read()).count() == 0
+    assert [s.version for s in table.snapshots()] == [0, 1, 2, 3, 4, 5]
+    table.restore(2)
+    assert table.read().exceptAll(hours.where("total_passengers % 5 < 2")).count() == 0
+    assert table.read().count() == hours.where("total_passengers % 5 < 2").count()
 
 
 def _loaded(spark, root):

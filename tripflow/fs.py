@@ -105,6 +105,17 @@ def get_pointer(spark: SparkSession, folder: str, name: str) -> str | None:
     return _read(spark, f"{folder.rstrip('/')}/_{name}-{seqs[-1]:012d}").strip()
 
 
+def pointer_history(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Every setting of pointer ``name`` in ``folder`` so far, oldest first."""
+    return [_read(spark, f"{folder.rstrip('/')}/_{name}-{seq:012d}").strip() for seq in _pointer_seqs(spark, folder, name)]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob ``pattern``."""
+    fs, p = file_system(spark, pattern)
+    return [str(found.getPath()) for found in fs.globStatus(p) or []]
+
+
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Data files below ``path``, recursively, ignoring hidden entries."""
     fs, p = file_system(spark, path)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import fs
-from tripflow.schemas import BRONZE, GOLD, SILVER, ZONES
+from tripflow.schemas import BRONZE, GOLD, GOLD_COLUMNS, SILVER, ZONES
 from tripflow.sinks.gold_table import GoldTable
 
 LAYERS = ("zones", "bronze", "silver", "gold")
@@ -94,20 +94,24 @@ class Layout:
         """Make the layers tables of ``database``, so SQL reads them by name.
 
         A name that exists is pointed at this chain's data; no data is moved or
-        deleted. Bronze is a view over the tables of its feeds. Call it again
-        after a reset or a compaction, which move a layer.
+        deleted. Bronze is a view over the tables of its feeds, gold one over the folders
+        that hold it now. Call it again after a reset, which moves a layer, and to
+        show gold's latest rows.
         """
         folder = f"{self.root.rstrip('/')}/catalog"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
         feeds = {f"{TABLE_NAMES['bronze']}_{f}": (BRONZE, self.bronze_feed(f)) for f in self.feeds}
         stored = {TABLE_NAMES["zones"]: (ZONES, self.table("zones")), **feeds,
-                  TABLE_NAMES["silver"]: (SILVER, self.table("silver")),
-                  TABLE_NAMES["gold"]: (GOLD, self.gold().data_path())}
+                  TABLE_NAMES["silver"]: (SILVER, self.table("silver"))}
         for name, (schema, path) in stored.items():
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{path}'")
             self.spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(f"{database}.{name}")
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in GOLD.fields)
+        live = [f"SELECT {', '.join(GOLD_COLUMNS)} FROM parquet.`{folder}`" for folder in self.gold().data_paths()]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{TABLE_NAMES['gold']} AS "
+                       + (" UNION ALL ".join(live) or f"SELECT {columns} WHERE false"))
         both = " UNION ALL ".join(f"SELECT * FROM {database}.{name}" for name in feeds)
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{TABLE_NAMES['bronze']} AS {both}")
 

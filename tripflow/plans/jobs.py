@@ -498,7 +498,7 @@ def micro_batch_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_gold_job(spark: SparkSession, tables_dir: str, target_rows_per_file: int = 100_000) -> DataFrame:
     """Gold of both feeds written in many small files, then compacted; read back."""
     root = new_work_dir(spark, "compact")
-    gold = GoldTable(spark, f"{root}/gold", f"{root}/changes").create()
+    gold = GoldTable(spark, f"{root}/gold", f"{root}/changes", max_files=100_000).create()
     gold.commit(fan_in_gold(spark, tables_dir), 1, spread=64)
     gold.compact(target_rows_per_file)
     return gold.read()

@@ -1,75 +1,106 @@
 """The gold table and its change feed, kept on plain Parquet.
 
-Layout under the table folder:
-
-* the newest ``_CURRENT-<n>`` file names the data generation readers see
-  (``data-0`` at first); a new generation is a new pointer file;
-* ``data-<n>/pickup_month=YYYY-MM/`` holds gold rows, one folder per month of
-  pickup hour, so an upsert rewrites only the months its keys fall in;
-* the change table (its own folder) holds ``_commit_version=<v>/`` folders,
+* Gold rows lie in folders that are written once and never changed, cut by the
+  month of the pickup hour. The newest ``_CURRENT-<n>`` file is a snapshot: it names
+  the folder that holds each month now. An upsert writes the months its keys fall in
+  anew and then adds a snapshot, so readers see all of it or nothing.
+* Once a snapshot would take more than ``max_files`` files, gold is rewritten into
+  few files first, cut by year or not at all if there are too many months.
+* The change table (its own folder) holds ``_commit_version=<v>/`` folders,
   one per upsert, each written to a hidden staging folder and renamed into
   place, so a version appears whole or not at all, and only once.
 
 ``commit(source, version)`` is safe to repeat: when the version's changes are
 already stored it does not recompute them (that would turn inserts into
-updates), it rebuilds the months of that version from all stored changes. That
-also repairs a month which a crash left half overwritten or empty. So gold is
-only ever written by versions whose changes are stored first.
+updates), it rebuilds the months of that version from all stored changes. So gold
+is only ever written by versions whose changes are stored first.
 Gold is small whatever the input size (colors x zones x hours), so the months
-of one batch are collected to choose the partitions to rewrite.
+of one batch are collected to choose what to rewrite.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import Counter
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow import fs
+from tripflow.operators.ordering import ordered_positions, running_sums
 from tripflow.operators.upsert import change_rows, check_unique_keys, keyed_upsert, latest_images
 from tripflow.schemas import GOLD, GOLD_CHANGE_COLUMNS, GOLD_CHANGES, GOLD_COLUMNS, INSERT, UPDATE_POSTIMAGE
 
-PARTITION = "pickup_month"
+PART = "pickup_part"
 VERSION_PREFIX = "_commit_version="
-GOLD_STORED = T.StructType(GOLD.fields + [T.StructField(PARTITION, T.StringType(), True)])
+DEFAULT_MAX_FILES = 100
+#: Leading characters of yyyy-MM that gold can be cut by: month, year, not at all.
+CUTS = (7, 4, 0)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Where each part of gold lies, and in how many files, after ``version``."""
+
+    version: int = 0
+    cut: int = CUTS[0]
+    parts: dict[str, tuple[str, int]] = field(default_factory=dict)
+
+    @property
+    def files(self) -> int:
+        return sum(n for _, n in self.parts.values())
 
 
-def month_of(col: str = "pickup_start_time") -> F.Column:
-    return F.date_format(F.col(col), "yyyy-MM")
+def part_of(cut: int, col: str = "pickup_start_time") -> F.Column:
+    return F.concat(F.lit("p"), F.substring(F.date_format(F.col(col), "yyyy-MM"), 1, cut))
 
 
 class GoldTable:
     """Keyed gold rows plus their versioned change feed."""
 
-    def __init__(self, spark: SparkSession, path: str, changes_path: str):
+    def __init__(self, spark: SparkSession, path: str, changes_path: str, max_files: int = DEFAULT_MAX_FILES):
         self.spark = spark
         self.path = path.rstrip("/")
         self.changes_path = changes_path.rstrip("/")
+        self.max_files = max_files
 
-    # -------------------------------------------------------------- layout
+    # -------------------------------------------------------------- snapshots
     def create(self) -> "GoldTable":
         if fs.get_pointer(self.spark, self.path, "CURRENT") is None:
-            fs.mkdirs(self.spark, f"{self.path}/data-0")
-            fs.set_pointer(self.spark, self.path, "CURRENT", "data-0")
+            self._publish(Snapshot())
         fs.mkdirs(self.spark, self.changes_path)
         return self
 
-    def data_path(self) -> str:
-        gen = fs.get_pointer(self.spark, self.path, "CURRENT") or "data-0"
-        return f"{self.path}/{gen}"
+    def _publish(self, snapshot: Snapshot) -> None:
+        fs.set_pointer(self.spark, self.path, "CURRENT", json.dumps(vars(snapshot)))
 
-    # -------------------------------------------------------------- reads
-    def _read_stored(self) -> DataFrame:
-        return self.spark.read.schema(GOLD_STORED).parquet(self.data_path())
+    def snapshot(self) -> Snapshot:
+        text = fs.get_pointer(self.spark, self.path, "CURRENT")
+        return Snapshot(**json.loads(text)) if text else Snapshot()
+
+    def snapshots(self) -> list[Snapshot]:
+        """The last snapshot of every version so far, in order of version."""
+        found = {s.version: s for s in (Snapshot(**json.loads(t)) for t in fs.pointer_history(self.spark, self.path, "CURRENT"))}
+        return [found[v] for v in sorted(found)]
+
+    def restore(self, version: int) -> None:
+        """Set gold back to its rows after ``version``; the change table stays as it is."""
+        self._publish([s for s in self.snapshots() if s.version <= version][-1])
 
-    def read(self) -> DataFrame:
-        """Gold as readers see it: the nine gold columns."""
-        return self._read_stored().select(*GOLD_COLUMNS)
+    def _folders(self, snapshot: Snapshot, parts: list[str] | None = None) -> list[str]:
+        return [f"{self.path}/{folder}/{PART}={p}" for p, (folder, _) in snapshot.parts.items() if parts is None or p in parts]
 
-    def read_months(self, months: list[str]) -> DataFrame:
-        return self._read_stored().where(F.col(PARTITION).isin(months)).select(*GOLD_COLUMNS)
+    def data_paths(self) -> list[str]:
+        """The folders that hold gold now."""
+        return self._folders(self.snapshot())
+
+    # -------------------------------------------------------------- reads
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """Gold as readers see it, or some parts of it."""
+        paths = self._folders(self.snapshot(), parts)
+        return self.spark.read.schema(GOLD).parquet(*paths) if paths else self.spark.createDataFrame([], GOLD)
 
     def read_changes(self, start_version: int = 0) -> DataFrame:
         """Every change row from ``start_version`` on, inclusive."""
@@ -86,11 +117,21 @@ class GoldTable:
     def version_path(self, version: int) -> str:
         return f"{self.changes_path}/{VERSION_PREFIX}{int(version)}"
 
+    def file_report(self) -> DataFrame:
+        """Per version that changed gold: the rows of gold after it and the files that a reader takes.
+
+        Versions are numbered from 1 in their order.
+        """
+        files = self.spark.createDataFrame([(s.version, s.files) for s in self.snapshots()], "_commit_version long, data_files long")
+        grown = self.read_changes().groupBy("_commit_version").agg(F.count_if(F.col("_change_type") == INSERT).alias("gold_rows"))
+        sums = running_sums(grown.join(files, "_commit_version"), "_commit_version", ["gold_rows"])
+        return ordered_positions(sums, ["_commit_version"], "version").select(F.col("version").cast("long").alias("version"), "gold_rows", "data_files")
+
     # -------------------------------------------------------------- writes
     def commit(self, source: DataFrame, version: int, check: bool = True, spread: int | None = None) -> bool:
         """Upsert ``source`` as ``version``; False when the version was a replay.
 
-        ``spread`` tasks write the months if given, else few files are written.
+        ``spread`` tasks write the rows if given, else few files are written.
         """
         if fs.exists(self.spark, self.version_path(version)):
             self.rebuild_from_changes(version)
@@ -116,75 +157,65 @@ class GoldTable:
             if name.startswith(VERSION_PREFIX):
                 fs.rename(self.spark, f"{stage}/{name}", f"{self.changes_path}/{name}")
 
-    def _months(self, df: DataFrame) -> list[str]:
-        return [r[0] for r in df.select(month_of().alias("m")).distinct().collect() if r[0] is not None]
+    def parts_of(self, df: DataFrame) -> list[str]:
+        """The parts of gold that the rows of ``df`` belong to."""
+        return [r[0] for r in df.select(part_of(self.snapshot().cut)).distinct().collect()]
 
     def record_changes(self, source: DataFrame, version: int, check: bool = True) -> list[str]:
-        """Store the change rows of ``source`` as ``version``; return its months."""
+        """Store the change rows of ``source`` as ``version``; return the parts it touches."""
         src = source.select(*GOLD_COLUMNS).persist()
         try:
             if check:
                 check_unique_keys(src)
-            months = self._months(src)
-            target = self.read_months(months)
-            self.commit_changes(change_rows(target, src, version), version)
-            return months
+            parts = self.parts_of(src)
+            self.commit_changes(change_rows(self.read(parts), src, version), version)
+            return parts
         finally:
             src.unpersist()
 
-    def _apply(self, version: int, months: list[str], spread: int | None) -> None:
-        """Write the version's inserts and post-images into the months they touch."""
+    def _apply(self, version: int, parts: list[str], spread: int | None) -> None:
+        """Write the version's inserts and post-images into the parts they touch."""
         post = (
-            self.spark.read.schema(GOLD_CHANGES).parquet(self.changes_path)
-            .where((F.col("_commit_version") == F.lit(int(version)))
-                   & F.col("_change_type").isin(INSERT, UPDATE_POSTIMAGE))
-            .select(*GOLD_COLUMNS)
-        )
-        if months:
-            self._write_months(keyed_upsert(self.read_months(months), post, check=False), spread)
-
-    def _write_months(self, rows: DataFrame, spread: int | None = None) -> None:
-        """Overwrite the months present in ``rows``, in few files unless
-        ``spread`` tasks write them (many small files, as streams leave them)."""
-        tagged = rows.withColumn(PARTITION, month_of())
-        tagged = tagged.repartition(spread) if spread else tagged.hint("rebalance", F.col(PARTITION))
-        (
-            tagged
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.data_path())
+            self.spark.read.schema(GOLD_CHANGES).parquet(self.version_path(version))
+            .where(F.col("_change_type").isin(INSERT, UPDATE_POSTIMAGE)).select(*GOLD_COLUMNS)
         )
+        self.replace(keyed_upsert(self.read(parts), post, check=False) if parts else None, parts, version, spread)
+
+    def _write(self, rows: DataFrame, cut: int, spread: int | None = None, rows_per_file: int = 0) -> dict[str, tuple[str, int]]:
+        """Write rows into a new folder; returns the parts it holds."""
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        tagged = rows.withColumn(PART, part_of(cut))
+        tagged = tagged.repartition(spread) if spread else tagged.repartition(PART)
+        tagged.write.option("maxRecordsPerFile", rows_per_file).partitionBy(PART).parquet(f"{self.path}/{folder}")
+        files = Counter(f.split("/")[-2] for f in fs.matching(self.spark, f"{self.path}/{folder}/{PART}=*/*.parquet"))
+        return {part.split("=")[1]: (folder, n) for part, n in sorted(files.items())}
+
+    def replace(self, rows: DataFrame | None, parts: list[str], version: int, spread: int | None = None) -> None:
+        """Put ``rows`` in the place of all rows of ``parts`` and show gold as after ``version``."""
+        now = self.snapshot()
+        kept = {p: x for p, x in now.parts.items() if p not in parts}
+        new = Snapshot(version, now.cut, kept | (self._write(rows, now.cut, spread) if parts else {}))
+        self._publish(self._compacted(new) if new.files > self.max_files else new)
+
+    def _compacted(self, snapshot: Snapshot, rows_per_file: int = 0) -> Snapshot:
+        """The same rows in new files, about half as many as allowed at most."""
+        few = max(1, self.max_files // 2)
+        cut = next(c for c in CUTS if c == 0 or (c <= snapshot.cut and len({p[:1 + c] for p in snapshot.parts}) <= few))
+        rows = self.spark.read.schema(GOLD).parquet(*self._folders(snapshot))
+        return Snapshot(snapshot.version, cut, self._write(rows, cut, None if cut or rows_per_file else few, rows_per_file))
 
     def rebuild_from_changes(self, since: int = 0) -> None:
-        """Rewrite the months that versions from ``since`` on changed.
+        """Rewrite the parts that versions from ``since`` on changed.
 
         Their rows come from the newest image of each key in the whole feed.
         """
-        months = self._months(self.read_changes(since))
-        if months:
-            self._write_months(latest_images(self.read_changes(0).where(month_of().isin(months))))
-
-    def compact(self, target_rows_per_file: int = 1_000_000) -> str:
-        """Rewrite gold into a new generation of few, well-sized files.
-
-        Rows are spread by month with at most ``target_rows_per_file`` rows per
-        file. Readers switch to the new generation only once it is complete and
-        its row count matches, by creating a newer ``_CURRENT`` pointer file.
-        """
-        current = self.data_path()
-        gen = f"data-{uuid.uuid4().hex[:12]}"
-        new_path = f"{self.path}/{gen}"
-        rows = self.spark.read.schema(GOLD_STORED).parquet(current)
-        (
-            rows.hint("rebalance", F.col(PARTITION))
-            .write.option("maxRecordsPerFile", int(target_rows_per_file))
-            .partitionBy(PARTITION)
-            .parquet(new_path)
-        )
-        before = rows.count()
-        after = self.spark.read.schema(GOLD_STORED).parquet(new_path).count()
-        if before != after:
-            raise RuntimeError(f"compaction changed the row count: {before} -> {after}")
-        fs.set_pointer(self.spark, self.path, "CURRENT", gen)
-        return new_path
+        parts = self.parts_of(self.read_changes(since))
+        if parts:
+            touched = part_of(self.snapshot().cut).isin(parts)
+            self.replace(latest_images(self.read_changes(0).where(touched)), parts, self.versions()[-1])
+
+    def compact(self, target_rows_per_file: int = 1_000_000) -> None:
+        """Rewrite gold into few files of at most so many rows; readers switch once all are written."""
+        snapshot = self.snapshot()
+        if snapshot.parts:
+            self._publish(self._compacted(snapshot, target_rows_per_file))

@@ -26,6 +26,8 @@ from tripflow.operators.gold import DEFAULT_WINDOW, hourly_zone_totals
 from tripflow.operators.messages import decode_trip_values
 from tripflow.operators.silver import to_silver
 from tripflow.schemas import BRONZE, GOLD_CHANGES, RAW_TRIP, SILVER
+from tripflow.session import settings
+from tripflow.sinks.gold_table import DEFAULT_MAX_FILES as DEFAULT_MAX_GOLD_FILES
 from tripflow.sinks.gold_table import GoldTable
 from tripflow.sources.drops import DEFAULT_MAX_FILES, MAX_FILE_AGE, read_drop_stream
 from tripflow.sources.tables import read_table_stream
@@ -34,6 +36,15 @@ from tripflow.streaming.reads import observed
 
 DEFAULT_INTERVAL = "1 second"
 
+#: The running totals of every zone-hour are kept on disk, so they may outgrow
+#: memory, and only their changes are checkpointed. A trip is late by the watermark
+#: that also releases state, not by the one before it.
+GOLD_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+
 
 def files_per_batch(spark: SparkSession, max_files: int | None, per_core: int) -> int:
     """Files a stream over a stored layer takes per batch: ``per_core`` by default, 0 for no cap."""
@@ -152,13 +163,15 @@ class GoldUpsert:
     the changes of that version and before updating gold, to exercise recovery.
     """
 
-    def __init__(self, gold_path: str, changes_path: str, fail_after_changes: int | None = None):
+    def __init__(self, gold_path: str, changes_path: str, fail_after_changes: int | None = None,
+                 max_files: int = DEFAULT_MAX_GOLD_FILES):
         self.gold_path = gold_path
         self.changes_path = changes_path
+        self.max_files = max_files
         self.fail_after_changes = fail_after_changes
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = GoldTable(batch.sparkSession, self.gold_path, self.changes_path)
+        table = GoldTable(batch.sparkSession, self.gold_path, self.changes_path, self.max_files)
         version = int(batch_id) + 1
         if fs.exists(batch.sparkSession, table.version_path(version)):
             # A replayed batch: its changes are stored. The batch still runs so
@@ -177,14 +190,18 @@ class GoldUpsert:
 def start_gold(layout: Layout, *, max_files: int | None = None, window: str = DEFAULT_WINDOW,
                watermark: str | None = None, trigger: str | None = DEFAULT_INTERVAL,
                available_now: bool = False, name: str = "etl_gold",
-               fail_after_changes: int | None = None) -> StreamingQuery:
-    """Stream silver into gold: running hourly totals, upserted per batch."""
+               fail_after_changes: int | None = None, max_gold_files: int = DEFAULT_MAX_GOLD_FILES) -> StreamingQuery:
+    """Stream silver into gold: running hourly totals, upserted per batch.
+
+    Gold is compacted along the way, so that it never takes more than ``max_gold_files`` files.
+    """
     table = layout.gold()
     frame = gold_frame(layout, max_files=max_files, window=window, watermark=watermark)
-    handler = GoldUpsert(table.path, table.changes_path, fail_after_changes)
+    handler = GoldUpsert(table.path, table.changes_path, fail_after_changes, max_gold_files)
     writer = (frame.writeStream.queryName(layout.query_name(name)).outputMode("update").foreachBatch(handler)
               .option("checkpointLocation", layout.checkpoint("gold", name)))
-    return _with_trigger(writer, trigger, available_now).start()
+    with settings(layout.spark, GOLD_STATE):
+        return _with_trigger(writer, trigger, available_now).start()
 
 
 def change_stream(spark: SparkSession, changes_path: str, start_version: int = 0,
