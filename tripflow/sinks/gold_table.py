@@ -67,9 +67,10 @@ class GoldTable:
         self.max_files = max_files
 
     # -------------------------------------------------------------- snapshots
-    def create(self) -> "GoldTable":
+    def create(self, cut: int = CUTS[0]) -> "GoldTable":
+        """Start an empty table if there is none, cut by month unless ``cut`` says otherwise."""
         if fs.get_pointer(self.spark, self.path, "CURRENT") is None:
-            self._publish(Snapshot())
+            self._publish(Snapshot(cut=cut))
         fs.mkdirs(self.spark, self.changes_path)
         return self
 
