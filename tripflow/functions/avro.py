@@ -245,3 +245,23 @@ def decode_record(values: pa.Array, kinds: list[str], strict_end: bool = True) -
     if strict_end and (r.pos[r.present] != r.end[r.present]).any():
         raise AvroDecodeError("bytes left over after the last field")
     return out
+
+
+def undecodable(values: pa.Array, kinds: list[str]) -> np.ndarray:
+    """Which values are not a bare Avro record of ``kinds``; null is none of them.
+
+    A batch is halved until the malformed values stand alone, so good ones cost
+    no more than a plain decoding.
+    """
+    bad = np.zeros(len(values), bool)
+    todo = [(0, len(values))]
+    while todo:
+        a, b = todo.pop()
+        try:
+            decode_record(values.slice(a, b - a), kinds)
+        except AvroDecodeError:
+            if b - a == 1:
+                bad[a] = True
+            else:
+                todo += [(a, (a + b) // 2), ((a + b) // 2, b)]
+    return bad
