@@ -37,6 +37,13 @@ def test_best_fit_fills_sequences_without_gaps_and_above_the_bound(lengths):
     assert -(-lengths.sum() // 30) <= packing.lower_bound(lengths, 30) <= len(fill)
 
 
+def test_very_long_white_space_gives_the_ids_of_the_library():
+    encoder = packing.load_encoder(tokens.tokenizer_path("byte_bpe_50k.json"))
+    for text in ("a" + " " * 20_000 + "b", "a" + " \n" * 9_000 + "b  c", "\t" * 15_000, "x " + " " * 12_000 + "<|endoftext|>" + " " * 11_000 + "\ny", "\u3000" * 11_000 + ".\x1c"):
+        assert packing.encode(encoder, text).tolist() == ids(text)
+    assert len(packing.encode(encoder, "a" + " " * 2_000_000 + "b")) > 2
+
+
 def test_bound_beats_total_length():
     assert packing.lower_bound(np.full(9, 16), 30) == 9  # no two of these fit together
 

@@ -9,6 +9,7 @@ exchanged with those of other such partitions and packed again.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,9 @@ from tripflow.llm.tokens import tokenizer_path
 #: Pieces packed by one task; 100 bytes each.
 GROUP_ROWS = 200_000
 
+#: Runs of white space that the splitter of the encoder doesn't get.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 PIECES = "id {id}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -52,8 +56,21 @@ def load_encoder(path: str):
 
 
 def encode(encoder, text: str | None) -> np.ndarray:
-    """Ids of a text; special strings inside it count as their tokens."""
-    return encoder.encode_to_numpy(text or "", allowed_special="all", disallowed_special=()).astype("<u4")
+    """Ids of a text; special strings inside it count as their tokens.
+
+    The splitter matches white space one character at a time and gives up on very
+    long runs. Such a run is one word but for its last character, which belongs to
+    what follows, if that is not a special string; so it is encoded by itself.
+    """
+    text, done, ids = text or "", 0, []
+    for run in _LONG_BLANK.finditer(text):
+        alone = run.end() == len(text) or text.startswith(tuple(encoder.special_tokens_set), run.end())
+        end = run.end() if alone else run.end() - 1
+        ids += [encoder.encode_to_numpy(text[done:run.start()], allowed_special="all", disallowed_special=()),
+                np.array(encoder._encode_single_piece(text[run.start():end]))]
+        done = end
+    ids.append(encoder.encode_to_numpy(text[done:], allowed_special="all", disallowed_special=()))
+    return np.concatenate(ids).astype("<u4")
 
 
 def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int]]:
