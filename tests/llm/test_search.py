@@ -68,3 +68,15 @@ def test_neighbours_against_all_pairs(spark):
     assert found >= 0.9 * 1500 and got.query_id.max() < 3000
     assert got[(got.query_id == 120)].sort_values("rank").vec_id.tolist() == list(range(100, 110))
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_in_small_clusters_find_k_neighbours(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(20, 16)) * 5
+    own = np.concatenate([np.repeat(np.arange(8), 240), np.repeat(np.arange(8, 20), 7)])
+    x = centres[own] + rng.normal(size=(len(own), 16)) * 0.1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    counts = nearest(frame, F.lit(True), k=20).groupBy("query_id").count().toPandas()
+    assert len(counts) == len(x) and (counts["count"] == 20).all()
+    few = nearest(frame.where("vec_id < 15"), F.lit(True), k=20).groupBy("query_id").count().toPandas()
+    assert len(few) == 15 and (few["count"] == 14).all()

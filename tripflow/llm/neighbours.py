@@ -118,7 +118,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
 
     Returns ``query_id``, ``rank`` (from 1), the id column and ``score`` (inner
     product in double precision), ties to the smaller id. As many
-    lists are searched as find ``recall`` of the neighbours within the sample. Vectors that are null, zero, of an unusual
+    lists are searched as find ``recall`` of the neighbours within the sample, and
+    more if they hold too few vectors. Vectors that are null, zero, of an unusual
     length, or hold a null or infinite number take no part; nor do null ids.
     Other columns are not read.
     """
@@ -170,11 +171,25 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
             bar[asks] = bars(x[asks], batch.column("id").to_numpy()[at][asks], lists[asks])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(at)), pa.array(list(x), pa.list_(pa.float64())), pa.array(lists[:, 0].astype(np.int32)),
-                 pa.array([p if a else None for p, a in zip(lists.astype(np.int32), asks)], pa.list_(pa.int32())), pa.array(bar)],
-                names=["id", "v", "list", "probes", "bar"])
+                 pa.array(asks), pa.array(bar)], names=["id", "v", "list", "asks", "bar"])
 
-    placed = frames.cut_lineage(source.mapInArrow(assign, "id long, v array<double>, list int, probes array<int>, bar double"))
-    asking = placed.where("probes IS NOT NULL").select("id", "v", "bar", F.explode("probes").alias("list"))
+    placed = frames.cut_lineage(source.mapInArrow(assign, "id long, v array<double>, list int, asks boolean, bar double"))
+    held = np.zeros(len(centroids), np.int64)
+    for own, n in placed.groupBy("list").count().collect():
+        held[own] = n
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest lists of each query: as many as usual, and more until they hold k others."""
+        for batch in batches:
+            x, _ = matrix(batch.column("v"), width)
+            order = np.argsort(-(x @ centroids.T), axis=1, kind="stable")
+            enough = 1 + (np.cumsum(held[order], axis=1) <= k).sum(axis=1)
+            lists = [o[:max(probes, n)].astype(np.int32) for o, n in zip(order, enough)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), batch.column("bar"), pa.array(lists, pa.list_(pa.int32()))],
+                                             names=["id", "v", "bar", "probes"])
+
+    asking = frames.cut_lineage(placed.where("asks").select("id", "v", "bar").mapInArrow(choose, "id long, v array<double>, bar double, probes array<int>"))
+    asking = asking.select("id", "v", "bar", F.explode("probes").alias("list"))
     # one row for each list, so small whatever the data
     sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     sizes = F.broadcast(frames.cut_lineage(sizes.join(asking.groupBy("list").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("query_blocks")), "list")))
