@@ -1,4 +1,5 @@
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +63,13 @@ def test_a_head_ends_without_its_end_tag():
     assert [parts for _, parts in main_text.parse("<head><title>t</title> <style>p {}</style>Plain text").blocks] == [["Plain text"]]
 
 
+def test_stray_end_tags_cost_little():
+    page = "<div>" * 8000 + "<p>text</p>" + "</section>" * 8000
+    start = time.process_time()
+    assert main_text.parse(page).elements
+    assert time.process_time() - start < 2
+
+
 def test_messages_are_linked_through_their_quotes(spark):
     # made-up messages; 7 quotes a message that is not there, 9 repeats the first one
     rows = [(1, "Shall we meet?"), (2, "Yes,\nat noon.\n> Shall  we\n> meet?"), (3, "Fine.\n> yes, at noon.\n>> Shall we meet?"), (4, "No.\n> Shall we meet?"),

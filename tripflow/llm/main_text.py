@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -61,6 +62,8 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("html", -1)]
         self.open: list[tuple[str, int]] = [("html", 0)]
+        #: How many elements of each tag are open, so that a stray end tag costs nothing.
+        self.count: Counter[str] = Counter()
         self.blocks: list[tuple[int, list[str]]] = []
         self.hidden = self.links = 0
         self.fresh = True
@@ -74,6 +77,7 @@ class Tree(HTMLParser):
             self._end_head()
         if tag in _HIDDEN and tag not in _VOID:
             self.hidden += 1
+            self.count[tag] += 1
             self.open.append((tag, self.open[-1][1]))
             return
         if tag in _ENDS_P:
@@ -94,16 +98,20 @@ class Tree(HTMLParser):
             own = len(self.elements)
             self.elements.append(Element(tag, self.open[-1][1], names, int(label) if label in ("0", "1") else None))
         self.links += tag == "a"
+        self.count[tag] += 1
         self.open.append((tag, own))
 
     def _pop(self, to: int) -> None:
         for tag, _ in self.open[to:]:
+            self.count[tag] -= 1
             self.hidden -= tag in _HIDDEN
             self.links -= tag == "a"
             self.fresh |= tag not in _INLINE
         del self.open[to:]
 
     def _close(self, tags) -> None:
+        if not any(self.count[tag] for tag in tags):
+            return None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 return self._pop(i)
@@ -112,6 +120,8 @@ class Tree(HTMLParser):
         return None
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.count[tag]:
+            return None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 return self._pop(i)
