@@ -395,10 +395,14 @@ def messages_gold_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_zone_totals(to_silver(message_bronze(spark, tables_dir), zones(spark, tables_dir)))
 
 
+def history_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of the 2016-2019 history files."""
+    return to_silver(align_to_bronze(history_rows(spark, tables_dir)), zones(spark, tables_dir))
+
+
 def history_gold_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history path in batch: 2016-2019 files straight to hourly gold."""
-    bronze = align_to_bronze(history_rows(spark, tables_dir))
-    return hourly_zone_totals(to_silver(bronze, zones(spark, tables_dir)))
+    return hourly_zone_totals(history_silver(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ upsert

@@ -7,11 +7,13 @@ both feeds, what it is over the dropped files alone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.catalog import DEFAULT_DATABASE, TABLES, create_trip_tables, describe_tables
 from tripflow.functions.times import DEFAULT_HI, DEFAULT_LO
-from tripflow.operators import replay
+from tripflow.operators import estimates, replay
 from tripflow.operators.gold import hourly_zone_totals, route_totals
 from tripflow.operators.silver import distinct_trips
 from tripflow.plans import jobs
@@ -119,6 +121,17 @@ def borough_days_from_changes_job(spark: SparkSession, tables_dir: str) -> DataF
     return days.read()
 
 
+def fare_estimates_job(spark: SparkSession, tables_dir: str, cut_off: str = estimates.DEFAULT_CUT_OFF) -> DataFrame:
+    """What rides of the later history were expected to cost, beside what was paid."""
+    return estimates.fare_estimates(jobs.history_silver(spark, tables_dir), cut_off)
+
+
+def zone_demand_forecast_job(spark: SparkSession, tables_dir: str, first_day: dt.date = estimates.DEFAULT_FIRST_DAY,
+                             days: int = estimates.DEFAULT_DAYS) -> DataFrame:
+    """Passengers expected per zone and day of the coming month, beside those that came."""
+    return estimates.demand_forecast(jobs.history_gold_batch_job(spark, tables_dir), first_day, days)
+
+
 def create_trip_tables_job(spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The trip tables created for a full reload, as the catalog describes them."""
     root = new_work_dir(spark, "catalog")
