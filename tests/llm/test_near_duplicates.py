@@ -56,3 +56,21 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50, 150)] + [(1000, i) for i in range(1001, 1200)] + [(3, 3), (None, 4)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
     assert got == {i: 50 for i in range(50, 151)} | {i: 1000 for i in range(1000, 1200)}
+
+
+@pytest.mark.parametrize("texts, crowded", [(40_000, 4000), (3_000, 100)])
+def test_copies_among_many_half_similar_texts_are_linked(spark, texts, crowded):
+    frame = prose(5, 54).split()
+
+    def half_similar(i):
+        return frame[:27] + [f"{i}w{k}" for k in range(45)] + frame[27:]
+
+    docs = [(i, " ".join(half_similar(i))) for i in range(texts)]
+    for k in range(100):
+        copy = half_similar(k)
+        copy[10 + k % 50] = "other"
+        copy[85] = "words"
+        docs.append((texts + k, " ".join(copy)))
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(8), n=2, crowded=crowded)
+    removed = {r.doc_id: r.component_id for r in got.where("NOT kept").collect()}
+    assert removed == {texts + k: k for k in range(100)}

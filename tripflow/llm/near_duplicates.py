@@ -8,9 +8,12 @@ a share of at least ``threshold``, and linked documents form groups.
   of ``ROWS`` minhashes). A table key is a pair, one half-key from each
   collection: 144 tables from 72 minhashes instead of 864. Half-keys that only
   one set has are dropped before any pair is formed.
-* In each table bucket, every set meets the bucket's hub only, the set whose
-  half-keys are the most common. A bucket of n sets so gives n - 1 pairs, and
-  pairs that repeat over buckets are merged.
+* In each table bucket, every set meets the bucket's hub, the set whose half-keys
+  are the most common. Sketches of one byte for each minhash tell how alike the
+  two are. The sets that are far from the hub then form the bucket anew, with
+  another hub, until none is left. Copies so give one pair each, not all pairs.
+  Where many sets are left, as half-similar texts make it, the bucket is parted
+  into blocks, and every two blocks meet in a task of their own.
 * Pairs are confirmed on the full sets. Sets near a hub but not linked to it may
   still be linked to each other; they are compared with everything that met the
   same hub, in blocks.
@@ -39,37 +42,48 @@ _SEEDS = np.random.default_rng(71).integers(0, 2**63, 2 * TABLES * ROWS, dtype=n
 
 #: Rows of a side in one block comparison.
 BLOCK = 1000
-#: Sets that share less than this with a hub are not compared further through it:
-#: two linked sets then meet in some bucket without it.
+#: Sets that share less than this with a hub are not compared further through it.
 NEAR_HUB = 0.4
-
-
-def half_keys(shingles: np.ndarray) -> np.ndarray:
-    """The two collections of half-keys of a non-empty set, the first half first."""
+#: Equal minhashes, of 72, from which a set and a hub are compared in full. At a
+#: share of 0.8 fewer are equal with a chance of about 1 in 10,000.
+CANDIDATE = 44
+#: Equal minhashes from which a set leaves the bucket together with its hub. A set
+#: linked to it is then a candidate of the same hub.
+WITH_HUB = 58
+#: Sets of a bucket that one task compares by their sketches.
+CROWDED = 4000
+
+
+def half_keys(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The two collections of half-keys of a non-empty set, the first half first,
+    and its sketch, the lowest byte of every minhash."""
     low = np.full(len(_SEEDS), np.iinfo(np.uint64).max, np.uint64)
     for a in range(0, len(shingles), 4096):
         part = shingles[a:a + 4096]
         np.minimum(low, (_SEEDS[:, None] * part[None]).min(axis=1), out=low)
+    sketch = low.astype(np.uint8).tobytes()
     low = low.reshape(-1, ROWS)
     key = np.arange(len(low), dtype=np.uint64)
     for k in range(ROWS):
         key = mix(key * _SEEDS[k] + low[:, k])
-    return key.view(np.int64)
+    return key.view(np.int64), sketch
 
 
 def _signatures(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in frames.slices_by_bytes(batch, "text", 32 << 20):
-                size, digest, keys = [], [], []
+                size, digest, keys, sketches = [], [], [], []
                 for _, words, _, _ in document_words(part.column("text")):
                     s = shingle_set(words, n)
                     size.append(len(s))
                     digest.append(s.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mix(s)).tobytes() if len(s) else None)
-                    keys.append(half_keys(s) if len(s) else None)
+                    own, sketch = half_keys(s) if len(s) else (None, None)
+                    keys.append(own)
+                    sketches.append(sketch)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(size, pa.int64()), pa.array(digest, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["id", "n_shingles", "digest", "keys"])
+                    [part.column("id"), pa.array(size, pa.int64()), pa.array(digest, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                    names=["id", "n_shingles", "digest", "keys", "sketch"])
     return run
 
 
@@ -131,27 +145,83 @@ def _block_links(percent: int):
     return run
 
 
-def _hub_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (hub, other) of sets that share a table bucket."""
+def _sketches(column: pa.Array) -> np.ndarray:
+    """One row of bytes for each sketch."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, len(_SEEDS))
+
+
+def _equal_minhashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to pairs of a set and its hub how many minhashes are equal."""
+    for batch in batches:
+        equal = (_sketches(batch.column("sketch")) == _sketches(batch.column("hub_sketch"))).sum(axis=1)
+        kept = batch.drop_columns(["hub_sketch"])
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(equal, pa.int64())], names=[*kept.schema.names, "equal"])
+
+
+def bucket_pairs(sketches: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs (hub, other) of rows: hubs are taken in turn, each with the rows like it."""
+    n, pairs = len(sketches), []
+    columns = np.ascontiguousarray(sketches.T)
+    if n <= 256:  # most buckets hold no pair at all, which one comparison shows
+        equal = (columns[:, :, None] == columns[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        if np.count_nonzero(equal >= CANDIDATE) == n:
+            return pairs
+    left = np.ones(n, bool)
+    for hub in range(n - 1):
+        if left[hub]:
+            others = left[hub + 1:]
+            equal = (columns[:, hub + 1:] == columns[:, hub, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            pairs += [(hub, hub + 1 + k) for k in np.flatnonzero(others & (equal >= CANDIDATE))]
+            others &= equal < WITH_HUB
+    return pairs
+
+
+def _pairs_of_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hubs, others = [], []
+        for ids, sketches in zip(batch.column("ids"), batch.column("sketches")):
+            ids = ids.values.to_numpy()
+            for a, b in bucket_pairs(_sketches(sketches.values)):
+                hubs.append(ids[a])
+                others.append(ids[b])
+        yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(others, pa.int64())], names=["hub", "other"])
+
+
+def _hub_pairs(classes: DataFrame, crowded: int) -> DataFrame:
+    """Pairs (hub, other) of sets that share a table bucket and look alike."""
     # the place of a half-key says which collection it is from
-    halves = classes.select("id", "n_shingles", F.posexplode("keys").alias("place", "key"))
+    halves = classes.select("id", "sketch", F.posexplode("keys").alias("place", "key"))
     shared = halves.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     live = frames.cut_lineage(
-        halves.join(shared, "key").groupBy("id", "n_shingles")
+        halves.join(shared, "key").groupBy("id", "sketch")
         .agg(F.sum("n").alias("common"),
              F.collect_list(F.when(F.col("place") < TABLES, F.col("key"))).alias("first"),
              F.collect_list(F.when(F.col("place") >= TABLES, F.col("key"))).alias("second"))
         .where("size(first) > 0 AND size(second) > 0"))
     member = (live.withColumn("a", F.explode("first")).withColumn("b", F.explode("second"))
-              .select(F.xxhash64("a", "b").alias("bucket"), "id", "n_shingles", "common"))
-    hub = (member.groupBy("bucket")
-           .agg(F.max(F.struct("common", (-F.col("id")).alias("id"), "n_shingles")).alias("hub"), F.count("*").alias("n"))
-           .where("n > 1").select("bucket", (-F.col("hub.id")).alias("hub"), F.col("hub.n_shingles").alias("hub_size")))
-    close = 100 * F.least("n_shingles", "hub_size") >= int(100 * NEAR_HUB) * F.greatest("n_shingles", "hub_size")
-    return member.join(hub, "bucket").where((F.col("id") != F.col("hub")) & close).select("hub", F.col("id").alias("other")).distinct()
-
-
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
+              .select(F.xxhash64("a", "b").alias("bucket"), "id", "common", "sketch"))
+    hub = (member.groupBy("bucket").agg(F.max(F.struct("common", (-F.col("id")).alias("id"), "sketch")).alias("hub"), F.count("*").alias("n"))
+           .where("n > 1").select("bucket", (-F.col("hub.id")).alias("hub"), F.col("hub.sketch").alias("hub_sketch")))
+    met = frames.cut_lineage(
+        member.join(hub, "bucket").where("id <> hub").select("bucket", "id", "sketch", "hub", "hub_sketch")
+        .mapInArrow(_equal_minhashes, "bucket long, id long, sketch binary, hub long, equal long"))
+
+    rest = met.where(F.col("equal") < WITH_HUB).select("bucket", "id", "sketch")
+    sizes = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # a bucket in blocks 0, 1, 2, ... is compared in tasks (0, 1), (0, 2), (1, 2), ...
+    blocks = F.when(F.col("n") > crowded, F.ceil(2 * F.col("n") / crowded)).otherwise(1)
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    places = (rest.join(sizes, "bucket").withColumn("blocks", blocks).withColumn("own", own)
+              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .where("own <> with OR blocks = 1"))
+    met_again = (places.groupBy("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
+                 .agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("sets"))
+                 .select(F.col("sets.id").alias("ids"), F.col("sets.sketch").alias("sketches"))
+                 .mapInArrow(_pairs_of_buckets, "hub long, other long"))
+    return met.where(F.col("equal") >= CANDIDATE).select("hub", F.col("id").alias("other")).union(met_again).distinct()
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8, crowded: int = CROWDED) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles overlap by ``threshold`` or more.
 
     Returns one row for each input row: the id column, ``n_shingles``,
@@ -160,19 +230,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one without words is empty and linked with nothing. Ids are integers. Rows
     that repeat an id are all returned and their texts count as the id's; a row
     with a null id is returned with a null component and kept. Other columns are
-    not read.
+    not read. Buckets with more than ``crowded`` sets beside their hub are
+    compared in blocks; that changes the work, not the groups.
     """
     frames.prepare(docs.sparkSession)
     percent = round(100 * threshold)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = frames.cut_lineage(source.mapInArrow(_signatures(n), "id long, n_shingles long, digest binary, keys array<long>"))
+    rows = frames.cut_lineage(source.mapInArrow(_signatures(n), "id long, n_shingles long, digest binary, keys array<long>, sketch binary"))
 
     equal = (rows.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
              .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     copies = rows.where("id IS NOT NULL").join(equal.where("copies > 1"), "digest").select(F.col("id").alias("u"), F.col("first").alias("v"))
     classes = rows.join(equal.select("digest", F.col("first").alias("id")), ["digest", "id"], "left_semi").dropDuplicates(["id"])
 
-    pairs = frames.cut_lineage(_hub_pairs(classes, percent))
+    pairs = frames.cut_lineage(_hub_pairs(classes, crowded))
     wanted = frames.id_filter(pairs.select("hub").union(pairs.select("other")), "hub")
     sets = frames.cut_lineage(
         source.where("id IS NOT NULL").withColumn("position", frames.filter_position(F.col("id")))
