@@ -38,6 +38,15 @@ def test_leaks_are_found_and_others_left(spark, odd_docs, no_docs):
     assert contaminated(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_edited_copy_of_a_long_item_is_found(spark):
+    item = prose(700, 300).split()
+    # made-up edits: a third of the words differ, only the first ten stay together
+    edited = [w if i < 10 or i % 3 else "other" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, f"{prose(1, 400)} {' '.join(edited)} {prose(2, 400)}"), (2, prose(3, 900))], "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"), threshold=0.45).collect()
+    assert [r.doc_id for r in got] == [1] and got[0].similarity >= 0.5
+
+
 def test_common_leaks_with_one_shared_run_are_found(spark):
     item = prose(600, 15).split()
     # made-up edits that leave one run of four words

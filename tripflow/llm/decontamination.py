@@ -21,7 +21,7 @@ from tripflow.llm import frames
 from tripflow.llm.shingles import document_words, gram_hashes, utf8_buffer
 
 SEED_WORDS = 4
-#: Words kept on either side of the seeds of a passage.
+#: Words kept on either side of the seeds of a passage, at least; as many as the longest item has, if that is more.
 MARGIN = 80
 _MARKS = ".,;:!?\"'()*&%$#|"
 
@@ -37,7 +37,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(rows.astype(np.int64))), pa.array(seeds.astype(np.int64))], names=["item", "seed"])
 
 
-def _passages(wanted: bytes):
+def _passages(wanted: bytes, margin: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in frames.slices_by_bytes(batch, "text", 32 << 20):
@@ -48,8 +48,8 @@ def _passages(wanted: bytes):
                     hits = np.flatnonzero(frames.has_bit(wanted, grams & (frames.FILTER_BITS - 1))) if len(grams) else grams
                     if not len(hits):
                         continue
-                    for run_of in np.split(hits, np.flatnonzero(np.diff(hits) > MARGIN) + 1):
-                        a, b = max(0, run_of[0] - MARGIN), min(len(words), run_of[-1] + SEED_WORDS + MARGIN)
+                    for run_of in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1):
+                        a, b = max(0, run_of[0] - margin), min(len(words), run_of[-1] + SEED_WORDS + margin)
                         rows.append(i)
                         firsts.append(int(a))
                         texts.append(raw[offsets[i] + starts[a]:offsets[i] + ends[b - 1]].tobytes().decode("utf-8", "replace"))
@@ -129,9 +129,10 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, id_c
     items = items.where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text"))
     seeds = frames.cut_lineage(items.mapInArrow(_item_seeds, f"item {item_type}, seed long").distinct())
     wanted = frames.id_filter(seeds, "seed", hashed=True)
+    longest = items.agg(F.max(F.size(F.split("item_text", r"\s+")))).first()[0] or 0
 
     source = docs.where(F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    passages = frames.cut_lineage(source.mapInArrow(_passages(wanted), f"id {id_type}, first_word long, passage string, seeds array<long>, copy binary"))
+    passages = frames.cut_lineage(source.mapInArrow(_passages(wanted, max(MARGIN, longest)), f"id {id_type}, first_word long, passage string, seeds array<long>, copy binary"))
     texts = frames.cut_lineage(passages.select("copy", "passage", "seeds").dropDuplicates(["copy"]))
     pairs = texts.select("copy", F.explode("seeds").alias("seed")).join(seeds, "seed").select("copy", "item").distinct()
     scored = (pairs.join(texts.select("copy", "passage"), "copy").join(items, "item").select("copy", "item", "passage", "item_text")

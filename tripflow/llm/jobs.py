@@ -10,7 +10,7 @@ from tripflow.llm.decontamination import contaminated
 from tripflow.llm.exact_duplicates import exact_duplicates
 from tripflow.llm.filter_interactions import filter_interactions
 from tripflow.llm.frames import table
-from tripflow.llm.labelled import held_out, labelled_sample
+from tripflow.llm.labelled import held_out, labelled_sample, unlabelled_sample
 from tripflow.llm.main_text import main_text
 from tripflow.llm.near_duplicates import near_duplicates
 from tripflow.llm.neighbours import nearest
@@ -60,12 +60,12 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, tables_dir: str, per_class: int = 3000) -> DataFrame:
     """Quality of every document, and whether it was held out from the fit.
 
-    The fit sees at most ``per_class`` documents of each label outside the
-    held-out fold: the good ones as trusted, and a mix of both without labels.
+    The fit sees at most ``per_class`` documents labelled good, as trusted, and
+    twice as many of the whole corpus without labels, all outside the held-out fold.
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    bad, good = labelled_sample(docs, table(spark, tables_dir, "labels"), "quality", 5, 0, per_class)
-    model = quality.train(good[::2] or good, good[1::2] + bad)
+    _, good = labelled_sample(docs, table(spark, tables_dir, "labels"), "quality", 5, 0, per_class)
+    model = quality.train(good, unlabelled_sample(docs, 5, 0, 2 * per_class))
     scored = quality.score_column(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
