@@ -18,7 +18,7 @@ a share of at least ``threshold``, and linked documents form groups.
   still be linked to each other; they are compared with everything that met the
   same hub, in blocks.
 
-Two sets at the threshold share no bucket with a chance of about 4 in 10,000,
+Two sets at the threshold are missed with a chance of about 5 in 10,000,
 at a share of 0.85 with less than 1 in 100,000.
 """
 
