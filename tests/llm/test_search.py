@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripflow.llm.decontamination import align, contaminated
+from tripflow.llm.decontamination import align, candidate_pairs, contaminated
 from tripflow.llm.neighbours import nearest
 from .conftest import prose
 
@@ -89,3 +89,26 @@ def test_queries_in_small_clusters_find_k_neighbours(spark):
     assert len(counts) == len(x) and (counts["count"] == 20).all()
     few = nearest(frame.where("vec_id < 15"), F.lit(True), k=20).groupBy("query_id").count().toPandas()
     assert len(few) == 15 and (few["count"] == 14).all()
+
+
+def test_short_items_and_other_marks_are_found(spark):
+    items = [(1, "zorvik plantel quombe"), (2, "Where does the Zulmar river end?"), (3, "ombrix")]
+    docs = [(1, f"{prose(1, 200)} Zorvik, plantel quombe! {prose(2, 200)}"), (2, f"{prose(3, 50)} (where does the 'Zulmar' river... end) {prose(4, 50)}"),
+            (3, f"{prose(5, 90)} zorvik plantel {prose(6, 90)}"), (4, "Ombrix."), (5, "zorvik")]
+    got = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in got} == {(1, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)}
+
+
+def test_a_phrase_that_all_share_pairs_only_what_may_match(spark):
+    opening = "which of the following statements is true"
+    items = [(k, f"{opening} {' '.join(f'i{k}w{j}' for j in range(12))}") for k in range(200)]
+    # made-up edits: every third own word of the item is another
+    docs = [(k, f"{prose(k, 30)} {opening} " + " ".join("other" if j % 3 == 2 else f"i{k}w{j}" for j in range(12))) for k in range(200)]
+    docs += [(k, f"{prose(k, 30)} {opening} {prose(k + 5000, 30)}") for k in range(200, 1000)]
+    docs, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string")
+    got, plain = ({(r.doc_id, r.item_id, r.similarity) for r in contaminated(docs, benchmark, crowded=n).collect()} for n in (100, 10**9))
+    assert got == plain and {(d, i) for d, i, _ in got} == {(k, k) for k in range(200)}
+
+    seeds = spark.createDataFrame([(k, [7], [1, 2, 3, 100 + k]) for k in range(300)], "item long, seeds array<long>, item_words array<long>")
+    texts = spark.createDataFrame([(str(k), [7], [1, 2, 100 + k]) for k in range(300)], "copy string, seeds array<long>, passage array<long>")
+    assert candidate_pairs(texts, seeds, 0.8, 100).count() == 300
