@@ -36,6 +36,20 @@ def test_held_out_accuracy(spark, data_dir, job, label, threshold):
     assert len(got) > 500 and (got.predicted == got[label]).mean() >= threshold
 
 
+def test_held_out_toxic_texts_are_caught_and_others_left(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    got = jobs.toxicity_job(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    caught = got.groupby("toxic").predicted.mean()
+    assert caught[1] >= 0.4 and caught[0] <= 0.02
+
+
+def test_passages_are_chosen_by_compression():
+    passages, _ = toxicity.toxic_passages([insulting(i) for i in range(100)], [prose(i, 80) for i in range(200, 500)])
+    assert all(any(w.encode() in p for p in passages) for w in INSULTS)
+    assert sum(any(w.encode() in p for w in INSULTS) for p in passages) > 0.9 * len(passages)
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs):
     model = quality.train([prose(i, 80) for i in range(100)], [prose(i, 80) for i in range(200, 260)] + ["spam " * 90 for _ in range(40)])
     scored = quality.score_column(odd_docs, model)

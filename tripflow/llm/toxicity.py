@@ -1,8 +1,9 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained: one on the text of ordinary documents,
-one on the toxic passages, the word beginnings of toxic documents that ordinary
-ones hardly use. Each window of a document is compressed with the
+one on toxic passages. Most of a toxic document is ordinary text, so its toxic
+passages are those that compress better with the text of other toxic documents
+than with as much ordinary text. Each window of a document is compressed with the
 ordinary dictionary alone and with both; the bytes saved by the toxic one are
 its distance. A logistic curve over the largest savings, fitted on documents
 that neither dictionary has seen, turns them into a score.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,15 +26,18 @@ from tripflow.llm import frames
 from tripflow.llm.shingles import document_words, mix, shingle_set
 
 WINDOW_WORDS = 8
+#: Words of a toxic passage.
+PASSAGE_WORDS = 3
+#: Size of the trained dictionaries.
 ORDINARY_BYTES = 200_000
+TOXIC_BYTES = 16_384
+#: Text of a kind, spread over all its documents, that toxic passages are chosen by.
+COMPARED_BYTES = 1_000_000
 #: Documents that score at least this count as toxic.
 THRESHOLD = 0.7
-#: Bytes of the word beginnings that are counted; a shorter word counts whole.
-_STEMS = (5, 8, 12)
 #: Opens every window and ends both dictionaries. zstandard stores a text as it is
 #: if compression gains only a few bytes; with this, each byte saved shows.
 _LEAD = b" <<< window of a text >>>"
-_MARKS = b".,;:!?\"'()*&%$#|"
 
 
 @dataclass(frozen=True)
@@ -43,27 +47,34 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
+def lengths(dictionary: bytes) -> Callable[[Iterable[bytes]], np.ndarray]:
+    """Gives the compressed length of each window under a dictionary."""
+    content = dictionary + _LEAD
+    params = zstandard.ZstdCompressionParameters.from_level(
+        7, dict_size=len(content), source_size=100, min_match=5, write_content_size=False, write_checksum=False, write_dict_id=False)
+    shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    shared.precompute_compress(compression_params=params)
+    compress = zstandard.ZstdCompressor(compression_params=params, dict_data=shared).compress
+    return lambda parts: np.array([len(compress(_LEAD + part)) for part in parts], np.int64)
+
+
 class Savings:
     """Bytes that the toxic dictionary saves in each window of a text."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        self._compress = []
-        for content in (ordinary + _LEAD, toxic + ordinary + _LEAD):
-            params = zstandard.ZstdCompressionParameters.from_level(
-                7, dict_size=len(content), source_size=100, min_match=6, write_content_size=False, write_checksum=False, write_dict_id=False)
-            shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            shared.precompute_compress(compression_params=params)
-            self._compress.append(zstandard.ZstdCompressor(compression_params=params, dict_data=shared).compress)
+        self._plain, self._both = lengths(ordinary), lengths(toxic + ordinary)
+
+    def of(self, parts: list[bytes]) -> np.ndarray:
+        return self._plain(parts) - self._both(parts)
 
     def __call__(self, text: str | None) -> np.ndarray:
-        plain, both = self._compress
-        return np.array([len(plain(w)) - len(both(w)) for w in windows(text)], np.int64)
+        return self.of(windows(text))
 
 
-def windows(text: str | None) -> list[bytes]:
+def windows(text: str | None, size: int = WINDOW_WORDS, step: int = WINDOW_WORDS) -> list[bytes]:
     """Lower-cased runs of words that cover the whole text."""
     words = (text or "").lower().encode("utf-8", "replace").split()
-    return [_LEAD + b" " + b" ".join(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+    return [b" " + b" ".join(words[i:i + size]) for i in range(0, len(words), step)]
 
 
 def features(savings: np.ndarray) -> np.ndarray:
@@ -75,18 +86,8 @@ def features(savings: np.ndarray) -> np.ndarray:
                      math.log1p(len(savings)) / 4, savings.clip(0, 3).mean() if len(savings) else 0.0])
 
 
-def _stems(text: str) -> set[bytes]:
-    words = {x.strip(_MARKS) for x in text.lower().encode("utf-8", "replace").split()}
-    return {w[:n] for w in words for n in _STEMS}
-
-
-def _marked_stem(word: bytes, marked: set[bytes]) -> bytes | None:
-    """The shortest marked beginning of a word."""
-    return next((word[:n] for n in _STEMS if word[:n] in marked), None)
-
-
 def without_copies(texts: list[str]) -> list[str]:
-    """The texts without near-copies of earlier ones, whose words would look common.
+    """The texts without near-copies of earlier ones, which would compress each other.
 
     A text goes if one of four minhashes of its three-word shingles was seen before.
     """
@@ -102,35 +103,30 @@ def without_copies(texts: list[str]) -> list[str]:
     return kept
 
 
-def toxic_passages(toxic: list[str], ordinary: list[str], ratio: float = 30, evidence: float = 14) -> list[bytes]:
-    """Word beginnings over ``ratio`` times as common in toxic texts, not by chance.
+def _spread(parts: list[bytes], size: int) -> bytes:
+    """About ``size`` bytes of the parts, taken evenly from all of them."""
+    return b"".join(parts[::max(1, math.ceil(sum(map(len, parts)) / size))])
+
+
+def toxic_passages(toxic: list[str], ordinary: list[str], saved: int = 2, rounds: int = 3) -> tuple[list[bytes], list[bytes]]:
+    """Passages of the toxic texts that other toxic texts help to compress, and ordinary passages like them.
 
-    ``evidence`` is the least log-likelihood by which the two rates explain the
-    counts better than one rate does. Each beginning is as long as most of the
-    words with it agree, so that endings which ordinary words share stay out.
+    The toxic texts are parted in two. A passage of one half stays if the other half
+    saves at least ``saved`` bytes of it beside ordinary text. From then on only what
+    has stayed of the other half is compared, so that chance likenesses drop out.
     """
     toxic, ordinary = without_copies(toxic), without_copies(ordinary)
-    if not toxic or not ordinary:
-        return []
-    seen = [Counter(s for t in texts for s in _stems(t)) for texts in (toxic, ordinary)]
-    share = len(toxic) / (len(toxic) + len(ordinary))
-    marked = set()
-    for stem, n in seen[0].items():
-        other = seen[1][stem]
-        gain = n * math.log(n / (n + other) / share) + (other and other * math.log(other / (n + other) / (1 - share)))
-        if len(stem) >= 3 and gain >= evidence and (n + 0.5) / (len(toxic) + 1) > ratio * (other + 0.5) / (len(ordinary) + 1):
-            marked.add(stem)
-    words = Counter(w for t in toxic for x in t.lower().encode("utf-8", "replace").split() if _marked_stem(w := x.strip(_MARKS), marked))
-    marked = {_marked_stem(w, marked) for w in words}
-    common = Counter()
-    for w, n in words.items():
-        for end in range(len(_marked_stem(w, marked)), len(w) + 1):
-            common[w[:end]] += n
-    found = []
-    for stem in sorted(marked):
-        longest = max((w for w in common if w.startswith(stem) and common[w] > common[stem] / 2), key=len, default=stem)
-        found += [b" " + longest] * seen[0][stem]
-    return found
+    base = _spread([w for t in ordinary for w in windows(t)], 2 * COMPARED_BYTES)
+    halves = [[w for t in toxic[k::2] for w in windows(t, PASSAGE_WORDS, 1)] for k in (0, 1)]
+    known = [_spread([w for t in toxic[k::2] for w in windows(t)], COMPARED_BYTES) for k in (0, 1)]
+    for _ in range(rounds):
+        halves = [[w for w, gain in zip(own, Savings(base, other).of(own)) if gain >= saved] for own, other in zip(halves, known[::-1])]
+        known = [_spread(own, COMPARED_BYTES) if own else b"" for own in halves]
+    found, base = halves[0] + halves[1], base[:ORDINARY_BYTES]
+    usual = [w for t in ordinary for w in windows(t, PASSAGE_WORDS, PASSAGE_WORDS)]
+    alike = [w for w, gain in zip(usual, Savings(base, b"".join(known)).of(usual)) if gain >= saved]
+    beside = Savings(b"".join(alike)[:COMPARED_BYTES] + base, b"".join(known))
+    return [w for w, gain in zip(found, beside.of(found)) if gain >= saved], alike
 
 
 def _trained(size: int, samples: list[bytes]) -> bytes:
@@ -153,7 +149,7 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int =
     return w
 
 
-def best_cut(values: np.ndarray, y: np.ndarray, false_alarm: float = 30) -> float:
+def best_cut(values: np.ndarray, y: np.ndarray, false_alarm: float = 6) -> float:
     """Where to part the two kinds: the middle of the gap with the least loss.
 
     A share of ordinary texts above it costs ``false_alarm`` times as much as the
@@ -179,9 +175,10 @@ def train(ordinary: list[str], toxic: list[str]) -> ToxicityModel:
         held = texts[::3] if len(texts) > 2 else texts
         return [t for i, t in enumerate(texts) if i % 3 or len(texts) <= 2], held
     (learn_o, test_o), (learn_t, test_t) = parts(ordinary), parts(toxic)
-    bare = lambda t: [w.removeprefix(_LEAD) for w in windows(t)]
-    plain = _trained(ORDINARY_BYTES, [w for t in learn_o for w in bare(t)[::3]][:60_000])
-    marked = _trained(16384, toxic_passages(learn_t, learn_o) or [w for t in learn_t for w in bare(t)])
+    passages, alike = toxic_passages(learn_t, learn_o)
+    # ordinary passages that look toxic belong to the ordinary dictionary
+    plain = _spread(alike, ORDINARY_BYTES // 2) + _trained(ORDINARY_BYTES, [w for t in learn_o for w in windows(t)[::3]])
+    marked = _trained(TOXIC_BYTES, passages or [w for t in learn_t for w in windows(t)])
     savings = Savings(plain, marked)
     x = np.array([features(savings(t)) for t in (*test_o, *test_t)])
     y = np.repeat([0.0, 1.0], [len(test_o), len(test_t)])
