@@ -94,3 +94,12 @@ def test_long_reply_chains(spark):
     rows = [(i, f"message {i}\n> message {i - 1}\n>> message {i - 2}") for i in range(1, 40)]
     got = conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert all(r.conversation_id == 1 and r.depth == r.message_id - 1 for r in got)
+
+
+def test_replies_to_single_paragraphs_find_their_message(spark):
+    # made-up mails
+    mails = [(1, "Hello all,"), (2, "Hello all,\n\nthe pump is loud.\n\nWho has the key\nto the shed?\n\nBest, Kim"), (3, "Hello all,\n\nlunch is at noon."),
+             (4, "> Who has the key to the shed?\n\nI have it."), (5, "> Hello all,\nHi!\n> lunch is at noon.\nFine."), (6, "> Nobody said this.\nReally?"),
+             (7, "> I have it.\nThanks.")]
+    got = {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    assert got == {1: (None, 1, 0), 2: (None, 2, 0), 3: (None, 3, 0), 4: (2, 2, 1), 5: (3, 3, 1), 6: (None, 6, 0), 7: (4, 2, 2)}
