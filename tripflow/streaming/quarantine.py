@@ -24,6 +24,7 @@ from tripflow.schemas import RAW_TRIP, TOPIC_RECORD
 from tripflow.session import ship_package
 from tripflow.sources.drops import DEFAULT_MAX_FILES, MAX_FILE_AGE
 from tripflow.sources.topic import DEFAULT_TOPIC, read_topic_stream
+from tripflow.streaming.jobs import packed
 
 QUARANTINE = T.StructType([
     T.StructField("feed", T.StringType(), True), T.StructField("file_name", T.StringType(), True),
@@ -61,7 +62,7 @@ def read_quarantine(layout: Layout) -> DataFrame:
 
 
 def _start(layout: Layout, frame: DataFrame, path: str, name: str) -> StreamingQuery:
-    return (frame.writeStream.queryName(layout.query_name(name)).format("parquet").trigger(availableNow=True)
+    return (packed(frame).writeStream.queryName(layout.query_name(name)).format("parquet").trigger(availableNow=True)
             .option("checkpointLocation", layout.checkpoint("bronze", name)).start(path))
 
 
