@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from tripflow.llm.graphs import components
-from tripflow.llm.near_duplicates import near_duplicates
+from tripflow.llm.near_duplicates import bucket_pairs, half_keys, marks, near_duplicates
 from .conftest import prose
 
 
@@ -74,3 +75,18 @@ def test_copies_among_many_half_similar_texts_are_linked(spark, texts, crowded):
     got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(8), n=2, crowded=crowded)
     removed = {r.doc_id: r.component_id for r in got.where("NOT kept").collect()}
     assert removed == {texts + k: k for k in range(100)}
+
+
+def test_texts_alike_but_not_linked_are_hardly_paired():
+    rng, n = np.random.default_rng(8), 300
+    whole = rng.integers(0, 2**63, 300, dtype=np.uint64)
+    sets = []
+    for _ in range(n):  # any two share about two thirds
+        own = rng.integers(0, 2**63, 60, dtype=np.uint64)
+        sets.append(np.sort(np.concatenate([rng.permutation(whole)[:240], own])))
+    sets += [np.sort(np.append(s[:-20], s[:20] + np.uint64(1))) for s in sets[:5]]  # these five are linked to theirs
+    sketches = np.stack([np.frombuffer(half_keys(s)[1], np.uint8) for s in sets])
+    fine = np.stack([np.frombuffer(marks(s), np.uint8) for s in sets])
+    pairs = bucket_pairs(sketches, fine, np.array([len(s) for s in sets]), np.arange(len(sets)), 0.8)
+    assert {(i, n + i) for i in range(5)} <= set(pairs) and len(pairs) < n
+    assert not bucket_pairs(sketches, fine, np.array([len(s) for s in sets]), np.zeros(len(sets), int), 0.8)

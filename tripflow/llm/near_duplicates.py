@@ -10,10 +10,11 @@ a share of at least ``threshold``, and linked documents form groups.
   one set has are dropped before any pair is formed.
 * In each table bucket, every set meets the bucket's hub, the set whose half-keys
   are the most common. Sketches of one byte for each minhash tell how alike the
-  two are. The sets that are far from the hub then form the bucket anew, with
-  another hub, until none is left. Copies so give one pair each, not all pairs.
-  Where many sets are left, as half-similar texts make it, the bucket is parted
-  into blocks, and every two blocks meet in a task of their own.
+  two are. Copies so give one pair each, not all pairs.
+* The sets that are far from the hub are then compared with each other, by finer
+  sketches, and paired only where they may be linked and their groups are not
+  one already. Where many sets are left, as half-similar texts make it, the
+  bucket is parted into blocks, and every two blocks meet in a task of their own.
 * Pairs are confirmed on the full sets. Sets near a hub but not linked to it may
   still be linked to each other; they are compared with everything that met the
   same hub, in blocks.
@@ -50,6 +51,11 @@ CANDIDATE = 44
 #: Equal minhashes from which a set leaves the bucket together with its hub. A set
 #: linked to it is then a candidate of the same hub.
 WITH_HUB = 58
+#: Bins of the finer sketch, by which sets far from their hubs are compared.
+BINS = 256
+#: Standard deviations by which the overlap of two finer sketches may err. It errs by
+#: more, to one side, with a chance of about 1 in 20,000.
+DOUBT = 3.9
 #: Sets of a bucket that one task compares by their sketches.
 CROWDED = 4000
 
@@ -73,7 +79,7 @@ def _signatures(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in frames.slices_by_bytes(batch, "text", 32 << 20):
-                size, digest, keys, sketches = [], [], [], []
+                size, digest, keys, sketches, fine = [], [], [], [], []
                 for _, words, _, _ in document_words(part.column("text")):
                     s = shingle_set(words, n)
                     size.append(len(s))
@@ -81,16 +87,20 @@ def _signatures(n: int):
                     own, sketch = half_keys(s) if len(s) else (None, None)
                     keys.append(own)
                     sketches.append(sketch)
+                    fine.append(marks(s) if len(s) else None)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(size, pa.int64()), pa.array(digest, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                    names=["id", "n_shingles", "digest", "keys", "sketch"])
+                    [part.column("id"), pa.array(size, pa.int64()), pa.array(digest, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(fine, pa.binary())],
+                    names=["id", "n_shingles", "digest", "keys", "sketch", "marks"])
     return run
 
 
-def _sets(n: int, wanted: bytes):
+def _sets(n: int, wanted: bytes, known: bytes | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = frames.has_bit(wanted, batch.column("position").to_numpy())
+            places = batch.column("position").to_numpy()
+            keep = frames.has_bit(wanted, places)
+            if known:
+                keep &= ~frames.has_bit(known, places)
             for part in frames.slices_by_bytes(batch.filter(pa.array(keep)), "text", 32 << 20):
                 sets = [shingle_set(words, n).tobytes() for _, words, _, _ in document_words(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
@@ -145,9 +155,9 @@ def _block_links(percent: int):
     return run
 
 
-def _sketches(column: pa.Array) -> np.ndarray:
+def _sketches(column: pa.Array, width: int = len(_SEEDS)) -> np.ndarray:
     """One row of bytes for each sketch."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, len(_SEEDS))
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
 
 def _equal_minhashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,37 +168,62 @@ def _equal_minhashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(equal, pa.int64())], names=[*kept.schema.names, "equal"])
 
 
-def bucket_pairs(sketches: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs (hub, other) of rows: hubs are taken in turn, each with the rows like it."""
-    n, pairs = len(sketches), []
+def marks(shingles: np.ndarray) -> bytes:
+    """A finer sketch: the shingles are dealt into ``BINS`` bins by a hash, and each bin
+    keeps a byte of its smallest hash, or 0 if it is empty."""
+    hashes = np.sort(mix(shingles * _SEEDS[0]))
+    bins = (hashes >> np.uint64(56)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))
+    out = np.zeros(BINS, np.uint8)
+    out[bins[first]] = hashes[first] % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
+
+
+def bucket_pairs(sketches: np.ndarray, fine: np.ndarray, sizes: np.ndarray, groups: np.ndarray, share: float) -> list[tuple[int, int]]:
+    """Pairs of rows of different groups that may overlap by ``share``.
+
+    Where the finer sketches leave no doubt that a row is linked to another group, one
+    pair stands for both groups, which then count as one.
+    """
+    n, pairs, groups = len(sketches), [], groups.copy()
     columns = np.ascontiguousarray(sketches.T)
     if n <= 256:  # most buckets hold no pair at all, which one comparison shows
         equal = (columns[:, :, None] == columns[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
         if np.count_nonzero(equal >= CANDIDATE) == n:
             return pairs
-    left = np.ones(n, bool)
-    for hub in range(n - 1):
-        if left[hub]:
-            others = left[hub + 1:]
-            equal = (columns[:, hub + 1:] == columns[:, hub, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-            pairs += [(hub, hub + 1 + k) for k in np.flatnonzero(others & (equal >= CANDIDATE))]
-            others &= equal < WITH_HUB
+    for row in range(n - 1):
+        equal = (columns[:, row + 1:] == columns[:, row, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        others = row + 1 + np.flatnonzero((equal >= CANDIDATE) & (groups[row + 1:] != groups[row]))
+        if not len(others):
+            continue
+        filled = ((fine[others] | fine[row]) > 0).sum(axis=1)
+        overlap = ((fine[others] == fine[row]) & (fine[row] > 0)).sum(axis=1) / filled
+        # the fuller the bins against the union of two sets at the share, the less is left to chance
+        union = (sizes[others] + sizes[row]) / (1 + share)
+        doubt = DOUBT * np.sqrt(share * (1 - share) / filled * np.maximum(0, 1 - filled / union)) + 1 / filled
+        for other in others[overlap >= share + doubt]:
+            if groups[other] != groups[row]:
+                pairs.append((row, int(other)))
+                groups[groups == groups[other]] = groups[row]
+        pairs += [(row, int(other)) for other in others[(overlap >= share - doubt) & (groups[others] != groups[row])]]
     return pairs
 
 
-def _pairs_of_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hubs, others = [], []
-        for ids, sketches in zip(batch.column("ids"), batch.column("sketches")):
-            ids = ids.values.to_numpy()
-            for a, b in bucket_pairs(_sketches(sketches.values)):
-                hubs.append(ids[a])
-                others.append(ids[b])
-        yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(others, pa.int64())], names=["hub", "other"])
+def _pairs_of_buckets(share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hubs, others = [], []
+            for ids, sketches, fine, sizes, groups in zip(*[batch.column(c) for c in ("ids", "sketches", "marks", "sizes", "roots")]):
+                ids, sizes, groups = (x.values.to_numpy() for x in (ids, sizes, groups))
+                for a, b in bucket_pairs(_sketches(sketches.values), _sketches(fine.values, BINS), sizes, groups, share):
+                    hubs.append(ids[a])
+                    others.append(ids[b])
+            yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(others, pa.int64())], names=["hub", "other"])
+    return run
 
 
-def _hub_pairs(classes: DataFrame, crowded: int) -> DataFrame:
-    """Pairs (hub, other) of sets that share a table bucket and look alike."""
+def _met_hubs(classes: DataFrame) -> DataFrame:
+    """Every set beside the hub of each of its table buckets, with the number of equal minhashes."""
     # the place of a half-key says which collection it is from
     halves = classes.select("id", "sketch", F.posexplode("keys").alias("place", "key"))
     shared = halves.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -202,23 +237,54 @@ def _hub_pairs(classes: DataFrame, crowded: int) -> DataFrame:
               .select(F.xxhash64("a", "b").alias("bucket"), "id", "common", "sketch"))
     hub = (member.groupBy("bucket").agg(F.max(F.struct("common", (-F.col("id")).alias("id"), "sketch")).alias("hub"), F.count("*").alias("n"))
            .where("n > 1").select("bucket", (-F.col("hub.id")).alias("hub"), F.col("hub.sketch").alias("hub_sketch")))
-    met = frames.cut_lineage(
+    return frames.cut_lineage(
         member.join(hub, "bucket").where("id <> hub").select("bucket", "id", "sketch", "hub", "hub_sketch")
         .mapInArrow(_equal_minhashes, "bucket long, id long, sketch binary, hub long, equal long"))
 
+
+def _pairs_far_from_hubs(met: DataFrame, classes: DataFrame, found: DataFrame, crowded: int, share: float) -> DataFrame:
+    """Pairs (hub, other) of sets that share a bucket, may be linked and are far from its hub.
+
+    ``found`` holds the groups known so far (``node``, ``root``), which need no more links inside.
+    """
     rest = met.where(F.col("equal") < WITH_HUB).select("bucket", "id", "sketch")
     sizes = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     # a bucket in blocks 0, 1, 2, ... is compared in tasks (0, 1), (0, 2), (1, 2), ...
     blocks = F.when(F.col("n") > crowded, F.ceil(2 * F.col("n") / crowded)).otherwise(1)
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    places = (rest.join(sizes, "bucket").withColumn("blocks", blocks).withColumn("own", own)
+    known = classes.select("id", "n_shingles", "marks").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rooted = rest.join(sizes, "bucket").join(known, "id")
+    places = (rooted.withColumn("blocks", blocks).withColumn("own", own)
               .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .where("own <> with OR blocks = 1"))
-    met_again = (places.groupBy("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
-                 .agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("sets"))
-                 .select(F.col("sets.id").alias("ids"), F.col("sets.sketch").alias("sketches"))
-                 .mapInArrow(_pairs_of_buckets, "hub long, other long"))
-    return met.where(F.col("equal") >= CANDIDATE).select("hub", F.col("id").alias("other")).union(met_again).distinct()
+    return (places.groupBy("bucket", F.least("own", "with").alias("x"), F.greatest("own", "with").alias("y"))
+            .agg(F.sort_array(F.collect_list(F.struct("id", "sketch", "marks", "n_shingles", "root"))).alias("sets"))
+            .select(F.col("sets.id").alias("ids"), F.col("sets.sketch").alias("sketches"), F.col("sets.marks").alias("marks"),
+                    F.col("sets.n_shingles").alias("sizes"), F.col("sets.root").alias("roots"))
+            .mapInArrow(_pairs_of_buckets(share), "hub long, other long").distinct())
+
+
+def _ids_of(pairs: DataFrame) -> bytes:
+    return frames.id_filter(pairs.select("hub").union(pairs.select("other")), "hub")
+
+
+def _read_sets(source: DataFrame, n: int, wanted: bytes, known: bytes | None = None) -> DataFrame:
+    """The full sets of the ids in ``wanted``, without those that ``known`` has given already."""
+    return frames.cut_lineage(
+        source.where("id IS NOT NULL").withColumn("position", frames.filter_position(F.col("id")))
+        .mapInArrow(_sets(n, wanted, known), "id long, shingles binary").dropDuplicates(["id"]))
+
+
+def _tried(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs with the sizes of the intersection and union of their full sets."""
+    return frames.cut_lineage(
+        pairs.join(sets.toDF("hub", "hub_set"), "hub").join(sets.toDF("other", "other_set"), "other")
+        .select("hub", "other", "hub_set", "other_set")
+        .mapInArrow(_shares, "hub long, other long, both long, either long"))
+
+
+def _linked(tried: DataFrame, percent: int) -> DataFrame:
+    return tried.where(100 * F.col("both") >= percent * F.col("either")).select(F.col("hub").alias("u"), F.col("other").alias("v"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8, crowded: int = CROWDED) -> DataFrame:
@@ -236,23 +302,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frames.prepare(docs.sparkSession)
     percent = round(100 * threshold)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = frames.cut_lineage(source.mapInArrow(_signatures(n), "id long, n_shingles long, digest binary, keys array<long>, sketch binary"))
+    rows = frames.cut_lineage(source.mapInArrow(_signatures(n), "id long, n_shingles long, digest binary, keys array<long>, sketch binary, marks binary"))
 
     equal = (rows.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
              .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     copies = rows.where("id IS NOT NULL").join(equal.where("copies > 1"), "digest").select(F.col("id").alias("u"), F.col("first").alias("v"))
     classes = rows.join(equal.select("digest", F.col("first").alias("id")), ["digest", "id"], "left_semi").dropDuplicates(["id"])
 
-    pairs = frames.cut_lineage(_hub_pairs(classes, crowded))
-    wanted = frames.id_filter(pairs.select("hub").union(pairs.select("other")), "hub")
-    sets = frames.cut_lineage(
-        source.where("id IS NOT NULL").withColumn("position", frames.filter_position(F.col("id")))
-        .mapInArrow(_sets(n, wanted), "id long, shingles binary").dropDuplicates(["id"]))
-    tried = frames.cut_lineage(
-        pairs.join(sets.toDF("hub", "hub_set"), "hub").join(sets.toDF("other", "other_set"), "other")
-        .select("hub", "other", "hub_set", "other_set")
-        .mapInArrow(_shares, "hub long, other long, both long, either long"))
-    links = tried.where(100 * F.col("both") >= percent * F.col("either")).select(F.col("hub").alias("u"), F.col("other").alias("v"))
+    met = _met_hubs(classes)
+    pairs = frames.cut_lineage(met.where(F.col("equal") >= CANDIDATE).select("hub", F.col("id").alias("other")).distinct())
+    wanted = _ids_of(pairs)
+    sets = _read_sets(source, n, wanted)
+    tried = _tried(pairs, sets)
+    found = frames.cut_lineage(components(_linked(tried, percent)))
+
+    more = frames.cut_lineage(_pairs_far_from_hubs(met, classes, found, crowded, threshold).join(pairs, ["hub", "other"], "left_anti"))
+    sets = sets.union(_read_sets(source, n, _ids_of(more), wanted))
+    tried = tried.union(_tried(more, sets))
+    links = _linked(tried, percent)
 
     edges = copies.union(links).union(_links_beside_hubs(tried, links, sets, percent))
     roots = components(edges)
