@@ -1,13 +1,16 @@
 import datetime as dt
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators import replay
 from tripflow.operators.ordering import ordered_positions, running_max_before
 from tripflow.operators.upsert import DuplicateKeyError, change_rows, keyed_upsert, latest_images
 from tripflow.schemas import GOLD
+from tripflow.sinks.gold_table import GoldTable
 
 H = dt.datetime(2016, 1, 1)
 
@@ -75,6 +78,24 @@ def test_running_max_before(spark):
         best = v if best is None else max(best, v)
 
 
+def test_batches_committed_together_equal_single_commits(spark, tmp_path):
+    batches = {1: [row("N", "A", 0, 1), row("N", None, 0, 2)], 2: [row("N", None, 0, 5)], 4: [row("N", "A", 0, 1), row("S", "B", 800, 3)]}
+    emitted = reduce(DataFrame.unionByName, [gold_rows(spark, rows).withColumns({"batch_id": F.lit(b).cast("long"), "batch_time": F.lit(H)})
+                                             for b, rows in batches.items()])
+    one, all_at_once = (GoldTable(spark, f"{tmp_path}/{n}/gold", f"{tmp_path}/{n}/changes").create() for n in ("one", "all"))
+    for b, rows in batches.items():
+        one.commit(gold_rows(spark, rows), b)
+
+    def state(table):
+        return (sorted(map(str, table.read().collect())), sorted(map(str, table.read_changes().drop("_commit_timestamp").collect())))
+
+    all_at_once.commit_batches(emitted.where("batch_id = 1"))
+    all_at_once.commit_batches(emitted.where("batch_id > 1"))
+    assert state(all_at_once) == state(one) and all_at_once.versions() == [1, 2, 4]
+    all_at_once.commit_batches(emitted)
+    assert state(all_at_once) == state(one)
+
+
 def _drops(spark, files):
     # Made-up dropped files: (file name, arrival second, [(pickup, passengers), ...]).
     rows = []
