@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tripflow.llm import graphs
 from tripflow.llm.graphs import components
 from tripflow.llm.near_duplicates import bucket_pairs, half_keys, marks, near_duplicates
 from .conftest import prose
@@ -59,6 +60,14 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got == {i: 50 for i in range(50, 151)} | {i: 1000 for i in range(1000, 1200)}
 
 
+def test_known_groups_take_no_further_round(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graphs, "cut_lineage", lambda df, keep=graphs.cut_lineage: stored.append(keep(df)) or stored[-1])
+    to_roots = [(i, i // 10 * 10) for i in range(100)]
+    got = {r.node: r.root for r in components(spark.createDataFrame(to_roots, "u long, v long")).collect()}
+    assert got == dict(to_roots) and len(stored) == 1
+
+
 @pytest.mark.parametrize("texts, crowded", [(40_000, 4000), (3_000, 100)])
 def test_copies_among_many_half_similar_texts_are_linked(spark, texts, crowded):
     frame = prose(5, 54).split()

@@ -287,6 +287,11 @@ def _linked(tried: DataFrame, percent: int) -> DataFrame:
     return tried.where(100 * F.col("both") >= percent * F.col("either")).select(F.col("hub").alias("u"), F.col("other").alias("v"))
 
 
+def _to_roots(found: DataFrame) -> DataFrame:
+    """Known groups as edges, from each node to its root."""
+    return found.select(F.col("node").alias("u"), F.col("root").alias("v"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8, crowded: int = CROWDED) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles overlap by ``threshold`` or more.
 
@@ -318,21 +323,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     more = frames.cut_lineage(_pairs_far_from_hubs(met, classes, found, crowded, threshold).join(pairs, ["hub", "other"], "left_anti"))
     sets = sets.union(_read_sets(source, n, _ids_of(more), wanted))
-    tried = tried.union(_tried(more, sets))
-    links = _linked(tried, percent)
+    newly_tried = _tried(more, sets)
+    tried = tried.union(newly_tried)
+    found = frames.cut_lineage(components(_to_roots(found).union(_linked(newly_tried, percent))))
 
-    edges = copies.union(links).union(_links_beside_hubs(tried, links, sets, percent))
+    edges = copies.union(_to_roots(found)).union(_links_beside_hubs(tried, found, sets, percent))
     roots = components(edges)
     return (rows.join(roots.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
-def _links_beside_hubs(tried: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of sets that are near a hub without being linked to it."""
+def _links_beside_hubs(tried: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of sets that are near a hub without being linked to it.
+
+    ``found`` holds the groups that all links known so far make.
+    """
     near = tried.where(F.col("both") >= NEAR_HUB * F.col("either"))
     loose = near.where(100 * F.col("both") < percent * F.col("either")).select("hub", "other")
-    found = frames.cut_lineage(components(links))
     # a set already in its hub's group needs no second look
     root = found.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
     own = found.select(F.col("node").alias("other"), "root")
