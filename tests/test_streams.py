@@ -2,10 +2,13 @@ import json
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tripflow.layout import Layout
-from tripflow.schemas import RAW_TRIP
+from tripflow.schemas import RAW_TRIP, ZONES
 from tripflow.sources.drops import read_drop_stream
-from tripflow.streaming import runner
+from tripflow.streaming import drops, runner
 
 
 def test_files_much_older_than_the_newest_are_read_after_a_restart(spark, tmp_path):
@@ -40,3 +43,41 @@ def test_many_small_drops_leave_few_files_and_every_row(spark, tmp_path):
     stored = layout.read_bronze(["files"])
     assert sorted(r[0] for r in stored.select("VendorID").collect()) == list(range(600))
     assert stored.select("_metadata.file_path").distinct().count() <= spark.sparkContext.defaultParallelism
+
+
+def test_every_drop_is_a_version_however_many_a_trigger_takes(spark, tmp_path):
+    """Each file moves the running totals on by itself; a stop and later files change nothing of that."""
+    layout = Layout(spark, str(tmp_path / "chain"))
+    spark.createDataFrame([(1, "Queens", None, "x")], ZONES).write.parquet(layout.table("zones"))
+
+    def drop(number, *trips):
+        path = tmp_path / "drop" / f"{9 - number}.json"  # names run against the order of arrival
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("".join(json.dumps({"PULocationID": 1, "DOLocationID": 1, "tpep_pickup_datetime": f"2018-03-01 {hour}:05:00",
+                                            "passenger_count": people, "trip_distance": miles}) + "\n" for hour, people, miles in trips))
+        os.utime(path, (1_600_000_000 + number, 1_600_000_000 + number))
+
+    def run(**options):
+        drops.catch_up_silver(layout, str(tmp_path / "drop"))
+        runner.wait([drops.start_gold(layout, **options)])
+
+    def changes():
+        rows = layout.gold().read_changes().collect()
+        return sorted((r._commit_version, r.pickup_start_time.hour, r._change_type, r.total_passengers, str(r.total_distance)) for r in rows)
+
+    drop(1, ("10", 1, None), ("11", 4, 1.5))
+    drop(2, ("10", 2, None), ("10", None, None))
+    drop(3, ("10", None, 2.0), ("11", None, "NaN"))
+    with pytest.raises(StreamingQueryException, match="stopped after storing the changes of version 2"):
+        run(fail_after_changes=2)
+    assert layout.gold().versions() == [1, 2] and layout.gold().read().count() == 0
+    run()
+    first = [(1, 10, "insert", 1, "None"), (1, 11, "insert", 4, "1.5"),
+             (2, 10, "update_postimage", 3, "None"), (2, 10, "update_preimage", 1, "None"),
+             (3, 10, "update_postimage", 3, "2.0"), (3, 10, "update_preimage", 3, "None"),
+             (3, 11, "update_postimage", 4, "nan"), (3, 11, "update_preimage", 4, "1.5")]
+    assert changes() == first
+    drop(4, ("10", 5, 1.0))
+    run()
+    assert changes() == [*first, (4, 10, "update_postimage", 8, "3.0"), (4, 10, "update_preimage", 3, "2.0")]
+    assert sorted((r.total_passengers, str(r.total_distance)) for r in layout.gold().read().collect()) == [(4, "nan"), (8, "3.0")]
